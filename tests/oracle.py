@@ -39,6 +39,8 @@ def _norm_value(v):
             else v.astimezone(tz=None).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
     if isinstance(v, list) and v and isinstance(v[0], tuple) and len(v[0]) == 2 and all(
@@ -46,8 +48,6 @@ def _norm_value(v):
         return tuple(sorted((k, _norm_value(x)) for k, x in v))
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm_value(x) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm_value(v.item())
