@@ -61,3 +61,21 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
             .withColumn(sum_col, F.coalesce(
                 F.sum(F.coalesce(value, F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)),
                 F.lit(0)).cast("long")))
+
+
+def blocked_previous(df: DataFrame, keys: Sequence[str], order_col: str, block: Column,
+                     prev_col: str = "prev") -> DataFrame:
+    """Add the previous value of ``order_col`` per key (like ``lag``), computed block by block.
+
+    Inside a block the previous row comes from a window over (key, block);
+    for a block's first row it is the largest value of the key's nearest
+    earlier block. ``block`` must not decrease along ``order_col``.
+    """
+    keys = list(keys)
+    blk = df.withColumn("_blk", block)
+    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col)
+    blk = blk.withColumn("_p", F.lag(order_col).over(inner))
+    tops = blk.groupBy(*keys, "_blk").agg(F.max(order_col).alias("_top"))
+    tops = tops.withColumn("_prev_blk", F.lag("_top").over(Window.partitionBy(*keys).orderBy("_blk")))
+    joined = blk.join(tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
+    return joined.withColumn(prev_col, F.coalesce("_p", "_prev_blk")).drop("_blk", "_p", "_prev_blk")
