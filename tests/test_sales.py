@@ -72,3 +72,42 @@ def test_take_sample_exact_and_repeatable(spark, sf001):
     a = sorted(r.request_id for r in sales.take_sample(spark, sf001).collect())
     b = sorted(r.request_id for r in sales.take_sample(spark, sf001).collect())
     assert a == b and len(a) == 1000 and len(set(a)) == 1000
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_admission_random_sales_match_brute_force(spark, seed):
+    import datetime as dt
+    import random
+
+    from logweave.operators import admission
+
+    # Made-up sale: a few items with small stock, limits and mixed quantities, many retries.
+    rnd = random.Random(seed)
+    t0 = dt.datetime(2025, 3, 4, 21, 0)
+    items = pd.DataFrame({
+        "item_id": [1, 2, 3, 4],
+        "title": ["a", "b", "c", "d"],
+        "stock": [7, 3, 0, 12],
+        "per_user_limit": [2, None, 1, 4],
+        "opens_at": [t0] * 4,
+        "closes_at": [t0 + dt.timedelta(minutes=30)] * 4,
+    })
+    rows = []
+    for rid in range(1, 400):
+        rows.append({
+            "request_id": rid, "item_id": rnd.choice([1, 1, 1, 2, 3, 4, 5]),
+            "user_id": rnd.choice([None] + list(range(1, 12))) if rnd.random() < 0.05 else rnd.randint(1, 12),
+            "qty": rnd.choice([1, 1, 2, 3, 5, 0, -1, None]),
+            "ts": t0 + dt.timedelta(seconds=rnd.randint(-120, 2000)),
+        })
+    reqs = pd.DataFrame(rows)
+    want = brute_force_admission(reqs, items)
+    r_df = spark.createDataFrame(
+        [(r["request_id"], r["item_id"], r["user_id"], r["qty"], r["ts"]) for r in rows],
+        "request_id long, item_id long, user_id long, qty int, ts timestamp")
+    i_df = spark.createDataFrame(
+        [(int(r.item_id), r.title, int(r.stock), None if pd.isna(r.per_user_limit) else int(r.per_user_limit),
+          r.opens_at.to_pydatetime(), r.closes_at.to_pydatetime()) for r in items.itertuples(index=False)],
+        "item_id long, title string, stock int, per_user_limit int, opens_at timestamp, closes_at timestamp")
+    got = {r.request_id: r.reason for r in admission.admit(r_df, i_df).collect()}
+    assert got == want
