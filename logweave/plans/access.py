@@ -310,3 +310,17 @@ def sample_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     access = _access(spark, data_dir, [REQUEST_ID])
     return hash_sample(access, REQUEST_ID, 0.1, 42).distinct()
+
+
+def profile_join_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access rows joined to profiles with a shuffled hash join (profiles hashed per partition)."""
+    access = _access(spark, data_dir, ["req_id", "user_id"])
+    profiles = load(spark, data_dir, "user_profiles", ["user_id", "country", "tier"])
+    return joins.shuffle_hash_join(access, profiles, "user_id").select("req_id", "user_id", "country", "tier")
+
+
+def profile_join_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access rows joined to profiles with a sort-merge join (both sides shuffled and sorted)."""
+    access = _access(spark, data_dir, ["req_id", "user_id"])
+    profiles = load(spark, data_dir, "user_profiles", ["user_id", "country", "tier"])
+    return joins.sort_merge_join(access, profiles, "user_id").select("req_id", "user_id", "country", "tier")

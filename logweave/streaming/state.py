@@ -1,0 +1,110 @@
+"""Stateful streaming operators with per-key state kept in the checkpoint.
+
+Both keep a small state per key and process a key's rows of one micro-batch
+together, in order; across micro-batches arrival order decides.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from logweave.operators.admission import row_reason
+
+ADMISSION_OUT = "request_id long, item_id long, user_id long, admitted boolean, reason string"
+ADMISSION_STATE = "remaining long, taken string"
+
+
+def _admit_item(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "request_id"], kind="mergesort")
+    if state.exists:
+        remaining, taken_json = state.get
+        taken = {int(k): int(v) for k, v in json.loads(taken_json).items()}
+    else:
+        remaining, taken = int(pdf["stock"].iloc[0]), {}
+    limit = pdf["per_user_limit"].iloc[0]
+    has_limit = limit is not None and not pd.isna(limit)
+    reasons = []
+    for user, qty in zip(pdf["user_id"].to_numpy(), pdf["qty"].to_numpy()):
+        user, qty = int(user), int(qty)
+        got = taken.get(user, 0)
+        if has_limit and got + qty > int(limit):
+            reasons.append("limit")
+        elif qty > remaining:
+            reasons.append("sold_out")
+        else:
+            reasons.append("ok")
+            remaining -= qty
+            taken[user] = got + qty
+    state.update((int(remaining), json.dumps({str(k): v for k, v in taken.items()})))
+    yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "item_id": pdf["item_id"].to_numpy(),
+                        "user_id": pdf["user_id"].to_numpy(), "admitted": [r == "ok" for r in reasons],
+                        "reason": reasons})
+
+
+def admit_stream(requests: DataFrame, items: DataFrame) -> DataFrame:
+    """Flash-sale admission over a request stream with per-item state (remaining stock, per-user takes).
+
+    ``items`` is the static item table, joined to the stream. Row-local
+    rejections (invalid, closed) are emitted directly; the rest are decided
+    per item in (ts, request_id) order within each micro-batch.
+    """
+    item_cols = items.select("item_id", "stock", "per_user_limit", "opens_at", "closes_at",
+                             F.lit(True).alias("_known"))
+    j = requests.join(F.broadcast(item_cols), "item_id", "left")
+    j = j.withColumn("_row_reason", row_reason(F.coalesce("_known", F.lit(False))))
+    rejected = j.where(F.col("_row_reason").isNotNull()).select(
+        "request_id", "item_id", "user_id", F.lit(False).alias("admitted"), F.col("_row_reason").alias("reason"))
+    eligible = j.where(F.col("_row_reason").isNull()).select(
+        "request_id", "item_id", "user_id", "qty", "ts", "stock", "per_user_limit")
+    decided = eligible.groupBy("item_id").applyInPandasWithState(
+        _admit_item, ADMISSION_OUT, ADMISSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    return rejected.unionByName(decided)
+
+
+SILENCE_OUT = "user_id long, silent_from timestamp, silent_until timestamp, gap_seconds long"
+SILENCE_STATE = "last_us long"
+
+
+def _silences(timeout_us: int):
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        if state.hasTimedOut:
+            # Still silent past the timeout: report it open-ended and keep the last-seen time,
+            # so the gap is reported again, closed, if the key comes back.
+            last = state.get[0]
+            wm = state.getCurrentWatermarkMs() * 1000
+            yield pd.DataFrame({"user_id": [user], "silent_from": [pd.Timestamp(last, unit="us")],
+                                "silent_until": [pd.NaT], "gap_seconds": [(wm - last) // 1_000_000]})
+            return
+        times = pd.concat(list(batches), ignore_index=True)["ts"]
+        us = sorted(set((times.astype("datetime64[us]").astype("int64")).tolist()))
+        if state.exists:
+            us = [state.get[0]] + [t for t in us if t > state.get[0]]
+        rows = [(a, b) for a, b in zip(us, us[1:]) if b - a > timeout_us]
+        state.update((us[-1],))
+        state.setTimeoutTimestamp(us[-1] // 1000 + timeout_us // 1000)
+        yield pd.DataFrame({"user_id": [user] * len(rows),
+                            "silent_from": [pd.Timestamp(a, unit="us") for a, _ in rows],
+                            "silent_until": [pd.Timestamp(b, unit="us") for _, b in rows],
+                            "gap_seconds": [(b - a) // 1_000_000 for a, b in rows]})
+    return run
+
+
+def silent_keys_stream(events: DataFrame, key: str = "user_id", ts: str = "ts", timeout_s: int = 86400,
+                       delay: str = "1 hour") -> DataFrame:
+    """Silences longer than ``timeout_s`` per key, from a stream, with last-seen state per key.
+
+    A gap between consecutive event times is emitted when the later event
+    arrives; a key that stays silent is also reported (with no end) as soon
+    as the event-time watermark passes its last event plus the timeout. The
+    state is one last-seen time per key.
+    """
+    src = events.where(F.col(key).isNotNull()).select(F.col(key).alias("user_id"), F.col(ts).alias("ts"))
+    return src.withWatermark("ts", delay).groupBy("user_id").applyInPandasWithState(
+        _silences(timeout_s * 1_000_000), SILENCE_OUT, SILENCE_STATE, "append", GroupStateTimeout.EventTimeTimeout)

@@ -32,3 +32,13 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("job,operator", [(access.profile_join_shuffle_hash, "ShuffledHashJoin"),
+                                          (access.profile_join_sort_merge, "SortMergeJoin"),
+                                          (access.skew_join_profiles, "BroadcastHashJoin")])
+def test_join_strategies(spark, sf001, job, operator):
+    df = job(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    assert operator in df._jdf.queryExecution().executedPlan().toString()
+    assert_same(df, duck(sf001), access.SKEW_JOIN_PROFILES_SQL)
