@@ -158,3 +158,32 @@ def test_tail_source_resumes(spark, scratch_dir):
     run_available(sources.tail_files(spark, os.path.join(folder, "*.log")).writeStream.format("parquet")
                   .option("path", out), ck)
     assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["exec tail 1", "exec tail 2", "half done"]
+
+
+def test_table_ddl(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from logweave.operators import tables
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    loc = os.path.join(scratch_dir, "people")
+    tables.create_table(spark, "people_ddl", schema, loc)
+    spark.createDataFrame([(1, "Kate"), (2, "John")], schema).write.insertInto("people_ddl")
+    tables.alter_table_add_columns(spark, "people_ddl", [T.StructField("age", T.IntegerType())])
+    rows = sorted(tuple(r) for r in spark.table("people_ddl").collect())
+    assert rows == [(1, "Kate", None), (2, "John", None)]
+    tables.drop_table(spark, "people_ddl")
+    assert not spark.catalog.tableExists("people_ddl")
+
+
+def test_dedup_stream(spark, sf001, scratch_dir):
+    from logweave.schemas import ACCESS_LOG
+    from logweave.sources.tables import stream_glob
+    from logweave.streaming import flows
+    from logweave.streaming.runner import run_available
+    stream = spark.readStream.schema(ACCESS_LOG).parquet(stream_glob(spark, f"{sf001}/access_log.parquet"))
+    out = os.path.join(scratch_dir, "dedup")
+    run_available(flows.dedup_stream(stream, "req_id", "ts", "1 hour").writeStream.format("parquet")
+                  .option("path", out), os.path.join(scratch_dir, "ck"))
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("req_id").distinct().count() == load(spark, sf001, "access_log") \
+        .select("req_id").distinct().count()
