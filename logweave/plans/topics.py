@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from logweave.functions.text import tokenize
 from logweave.functions.json import parse_json_text, string_field
 from logweave.operators import topics
+from logweave.operators.search import query_terms
 from logweave.operators.tables import VersionedTable
 from logweave.session import work_dir
-from logweave.sources.tables import load
+from logweave.sources.tables import load, stream_table
+from logweave.streaming.runner import (FirstPerKey, batch_name, committed_batches, read_output, run_available,
+                                       run_tag, write_batch)
 
 # msg_id of a stored record as DuckDB sees it: the string field of a valid JSON object.
 MSG_ID_SQL = """CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
@@ -82,11 +85,72 @@ WHERE r."offset" >= p.committed
 """
 
 
+class GroupDelivery:
+    """``foreachBatch`` writer delivering a micro-batch of records to one consumer group.
+
+    Records at or after the group's position are written as this batch's
+    partition of the group's output; only then are the group's new next
+    offsets appended to its commit table, so a failure between the two
+    redelivers the batch (overwriting the same partition) rather than losing it.
+    """
+
+    def __init__(self, group: str, positions: DataFrame, out: str, commits: str, run: str):
+        self.group = group
+        self.positions = positions
+        self.out = out
+        self.commits = commits
+        self.run = run
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(self.run, batch_id)
+        rows = topics.consume(batch, self.positions).select(
+            "group_id", "topic", "partition", "offset", topics.message_id("value").alias("msg_id")).persist()
+        try:
+            write_batch(rows, self.out, name)
+            nxt = rows.groupBy("group_id", "topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+            write_batch(nxt.withColumn("committed_at", F.current_timestamp()), self.commits, name)
+        finally:
+            rows.unpersist()
+
+
+def consume_group(spark: SparkSession, data_dir: str, group: str, base: str) -> str:
+    """Run one consumer group's checkpointed stream over the topic table; returns its output folder.
+
+    The group's starting positions are its latest commits, including the
+    ones this job committed on an earlier run.
+    """
+    commits = load(spark, data_dir, "consumer_commits")
+    own = f"{base}/{group}/commits"
+    if committed_batches(spark, own):
+        commits = commits.unionByName(read_output(spark, own, ["group_id", "topic", "partition", "next_offset",
+                                                               "committed_at"]))
+    records = _records(spark, data_dir, ["topic", "partition", "offset"])
+    positions = topics.current_positions(commits.where(F.col("group_id") == group), records)
+    ckpt = f"{base}/{group}/checkpoint"
+    sink = GroupDelivery(group, positions, f"{base}/{group}/out", own, run_tag(ckpt))
+    stream = stream_table(spark, data_dir, "topic_records").select("topic", "partition", "offset", "value")
+    run_available(stream.writeStream.foreachBatch(sink), ckpt)
+    return f"{base}/{group}/out"
+
+
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored record delivered to every subscribed group from its committed position."""
-    records = _records(spark, data_dir, ["topic", "partition", "offset", "value"])
-    out = topics.consume(records, _positions(spark, data_dir))
-    return out.select("group_id", "topic", "partition", "offset", topics.message_id("value").alias("msg_id"))
+    """Each stored record delivered to every subscribed group from its committed position.
+
+    One checkpointed stream per group; the group list is small metadata read
+    from the commits table.
+    """
+    base = work_dir(spark, "consumers")
+    groups = [r.group_id for r in load(spark, data_dir, "consumer_commits", ["group_id"]).distinct().collect()]
+    outs = [consume_group(spark, data_dir, g, base) for g in sorted(groups)]
+    if not outs:
+        return topics.consume(_records(spark, data_dir, ["topic", "partition", "offset", "value"]),
+                              _positions(spark, data_dir)).select(
+            "group_id", "topic", "partition", "offset", topics.message_id("value").alias("msg_id"))
+    parts = [read_output(spark, o, ["group_id", "topic", "partition", "offset", "msg_id"]) for o in outs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 CONSUMER_LAG_SQL = POSITIONS_SQL + """
@@ -138,8 +202,16 @@ def dedup_messages(records: DataFrame) -> DataFrame:
 
 
 def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic messages with redelivered copies dropped, earliest stored copy kept."""
-    return dedup_messages(_records(spark, data_dir, ["topic", "partition", "offset", "value", "timestamp"]))
+    """Topic messages read as a stream with redelivered copies dropped, earliest stored copy kept.
+
+    The written table is the checkpointed set of seen message ids: a copy
+    arriving in any later micro-batch, or after a restart, is dropped.
+    """
+    base = work_dir(spark, "deduped_messages")
+    ckpt = f"{base}/checkpoint"
+    sink = FirstPerKey(f"{base}/table", ["msg_id"], dedup_messages, run_tag(ckpt))
+    run_available(stream_table(spark, data_dir, "topic_records").writeStream.foreachBatch(sink), ckpt)
+    return read_output(spark, f"{base}/table", ["msg_id", "topic", "partition", "offset", "timestamp"])
 
 
 RETENTION_CUTOFF = dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc)
@@ -202,9 +274,33 @@ def log_messages(records: DataFrame, topic: str = "app-logs") -> DataFrame:
     return topics.first_copies(msgs, "msg_id", ["timestamp", "partition", "offset"], ["line"])
 
 
+def message_postings(msgs: DataFrame) -> DataFrame:
+    """Postings of log messages: term, msg_id, partition, offset, tf."""
+    toks = msgs.select("msg_id", "partition", "offset", F.explode(tokenize("line")).alias("term"))
+    return toks.groupBy("term", "msg_id", "partition", "offset").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+
+
+class MessageIndexer:
+    """``foreachBatch`` writer: new (not yet seen) log messages, then their postings, per batch."""
+
+    def __init__(self, base: str, run: str):
+        self.messages = FirstPerKey(f"{base}/messages", ["msg_id"], log_messages, run)
+        self.base = base
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        name = self.messages(batch, batch_id)
+        spark = batch.sparkSession
+        new = spark.read.parquet(f"{self.base}/messages").where(F.col("batch") == name)
+        write_batch(message_postings(new).sortWithinPartitions("term"), f"{self.base}/postings", name)
+
+
 def topic_log_search(spark: SparkSession, data_dir: str, keyword: str = "checkout") -> DataFrame:
-    """Deduplicated app-log messages from the topic whose text contains a keyword, with its count."""
-    msgs = log_messages(_records(spark, data_dir, ["topic", "partition", "offset", "value", "timestamp"]))
-    toks = msgs.select("msg_id", "partition", "offset", F.posexplode(tokenize("line")).alias("pos", "term"))
-    hits = toks.where(F.col("term") == keyword.lower())
-    return hits.groupBy("msg_id", "partition", "offset").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    """End to end: consume app logs from the topic, drop redeliveries, index them, look up a keyword."""
+    base = work_dir(spark, "topic_log_index")
+    ckpt = f"{base}/checkpoint"
+    stream = stream_table(spark, data_dir, "topic_records").select(
+        "topic", "partition", "offset", "value", "timestamp")
+    run_available(stream.writeStream.foreachBatch(MessageIndexer(base, run_tag(ckpt))), ckpt)
+    terms = query_terms(spark, keyword)
+    index = spark.read.parquet(f"{base}/postings")
+    return index.where(F.col("term").isin(terms)).select("msg_id", "partition", "offset", "tf")

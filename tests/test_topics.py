@@ -59,3 +59,14 @@ def test_message_id_rejects_truncated_json(spark):
     rows = [('{"msg_id": "a"}',), ('{"msg_id": "b", "x": ',), ('[1]',), ('{"msg_id": 5}',)]
     df = spark.createDataFrame(rows, "v string").select(ops.message_id("v").alias("m"))
     assert [r.m for r in df.collect()] == ["a", None, None, None]
+
+
+def test_consumer_group_restart_delivers_nothing_twice(spark, sf001, scratch_dir):
+    out = topics.consume_group(spark, sf001, "billing", scratch_dir)
+    first = spark.read.parquet(out).count()
+    topics.consume_group(spark, sf001, "billing", scratch_dir)
+    again = spark.read.parquet(out)
+    assert again.count() == first
+    assert again.select("topic", "partition", "offset").distinct().count() == first
+    commits = spark.read.parquet(f"{scratch_dir}/billing/commits")
+    assert commits.count() > 0
