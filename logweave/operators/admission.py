@@ -22,10 +22,16 @@ Each "at most ``Q - 1``" tail is resolved by rounds of one aggregation each
 (the first request that fits the current state), so the work is a handful of
 shuffles over all requests, never a loop over one item's requests in one task.
 Running sums are computed block by block (``operators.windows``).
+
+Items with few eligible requests (at most ``max_group_rows``) are decided by a
+plain in-order loop per item over Arrow batches, which is cheaper for small
+groups; only items above that bound take the parallel path, so no task ever
+holds more than ``max_group_rows`` requests of one item.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,15 +71,9 @@ def _first_fit_rounds(cands: DataFrame, state: DataFrame, keys: list[str], pos:
     return admitted
 
 
-def admit(requests: DataFrame, items: DataFrame, block: str = "minute") -> DataFrame:
-    """One row per request: request_id, item_id, user_id, admitted, reason."""
-    checkpoint_root(requests.sparkSession)
-    item_cols = items.select("item_id", "stock", "per_user_limit", "opens_at", "closes_at",
-                             F.lit(True).alias("_known"))
-    j = broadcast_join(requests, item_cols, "item_id", "left")
-    j = j.withColumn("_row_reason", row_reason(F.coalesce("_known", F.lit(False))))
-    el = j.where(F.col("_row_reason").isNull()).select(
-        "request_id", "item_id", "user_id", "qty", "ts", "stock", F.col("per_user_limit").alias("lim"))
+def _decide_parallel(el: DataFrame, block: str) -> DataFrame:
+    """Reasons ('ok', 'limit', 'sold_out') for eligible requests, without a per-item loop."""
+    checkpoint_root(el.sparkSession)
     blk = F.date_trunc(block, "ts")
     order = [F.col("ts"), F.col("request_id")]
     el = blocked_running(el, ["item_id"], order, blk, position_col="pos")
@@ -161,8 +161,47 @@ def admit(requests: DataFrame, items: DataFrame, block: str = "minute") -> DataF
     decided_tail = tail.select("request_id", tail_reason.alias("reason"))
     decided_head = el.where(before).select(
         "request_id", F.when(F.col("tent"), "ok").otherwise("limit").alias("reason"))
-    decided = decided_head.unionByName(decided_tail)
-
+    return decided_head.unionByName(decided_tail)
+
+
+def _decide_item(pdf: pd.DataFrame) -> pd.DataFrame:
+    """In-order decisions for one item's eligible requests (a bounded group)."""
+    pdf = pdf.sort_values(["ts", "request_id"], kind="mergesort")
+    remaining = int(pdf["stock"].iloc[0])
+    limit = pdf["lim"].iloc[0]
+    has_limit = limit is not None and not pd.isna(limit)
+    taken: dict[int, int] = {}
+    reasons = []
+    for user, qty in zip(pdf["user_id"].to_numpy(), pdf["qty"].to_numpy()):
+        user, qty = int(user), int(qty)
+        got = taken.get(user, 0)
+        if has_limit and got + qty > int(limit):
+            reasons.append("limit")
+        elif qty > remaining:
+            reasons.append("sold_out")
+        else:
+            reasons.append("ok")
+            remaining -= qty
+            taken[user] = got + qty
+    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "reason": reasons})
+
+
+def admit(requests: DataFrame, items: DataFrame, block: str = "minute",
+          max_group_rows: int = 200_000) -> DataFrame:
+    """One row per request: request_id, item_id, user_id, admitted, reason."""
+    item_cols = items.select("item_id", "stock", "per_user_limit", "opens_at", "closes_at",
+                             F.lit(True).alias("_known"))
+    j = broadcast_join(requests, item_cols, "item_id", "left")
+    j = j.withColumn("_row_reason", row_reason(F.coalesce("_known", F.lit(False))))
+    el = j.where(F.col("_row_reason").isNull()).select(
+        "request_id", "item_id", "user_id", "qty", "ts", "stock", F.col("per_user_limit").alias("lim"))
+    # Items too big for one task: a bounded list (total rows / max_group_rows at most).
+    big = [r.item_id for r in el.groupBy("item_id").count().where(F.col("count") > max_group_rows)
+           .select("item_id").collect()]
+    small = el.where(~F.col("item_id").isin(big)) if big else el
+    decided = small.groupBy("item_id").applyInPandas(_decide_item, "request_id long, reason string")
+    if big:
+        decided = decided.unionByName(_decide_parallel(el.where(F.col("item_id").isin(big)), block))
     out = j.join(decided, "request_id", "left")
     reason = F.coalesce("_row_reason", "reason")
     return out.select("request_id", "item_id", "user_id", (reason == "ok").alias("admitted"),
