@@ -113,11 +113,11 @@ class GroupDelivery:
             rows.unpersist()
 
 
-def consume_group(spark: SparkSession, data_dir: str, group: str, base: str) -> str:
-    """Run one consumer group's checkpointed stream over the topic table; returns its output folder.
+def start_group(spark: SparkSession, data_dir: str, group: str, base: str):
+    """Start one consumer group's checkpointed stream over the topic table.
 
     The group's starting positions are its latest commits, including the
-    ones this job committed on an earlier run.
+    ones this job committed on an earlier run. Returns the running query.
     """
     commits = load(spark, data_dir, "consumer_commits")
     own = f"{base}/{group}/commits"
@@ -129,7 +129,20 @@ def consume_group(spark: SparkSession, data_dir: str, group: str, base: str) ->
     ckpt = f"{base}/{group}/checkpoint"
     sink = GroupDelivery(group, positions, f"{base}/{group}/out", own, run_tag(ckpt))
     stream = stream_table(spark, data_dir, "topic_records").select("topic", "partition", "offset", "value")
-    run_available(stream.writeStream.foreachBatch(sink), ckpt)
+    return stream.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt) \
+        .trigger(availableNow=True).start()
+
+
+def await_all(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
+
+
+def consume_group(spark: SparkSession, data_dir: str, group: str, base: str) -> str:
+    """Run one consumer group's stream to the end of the topic; returns its output folder."""
+    await_all([start_group(spark, data_dir, group, base)])
     return f"{base}/{group}/out"
 
 
@@ -140,8 +153,9 @@ def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     from the commits table.
     """
     base = work_dir(spark, "consumers")
-    groups = [r.group_id for r in load(spark, data_dir, "consumer_commits", ["group_id"]).distinct().collect()]
-    outs = [consume_group(spark, data_dir, g, base) for g in sorted(groups)]
+    groups = sorted(r.group_id for r in load(spark, data_dir, "consumer_commits", ["group_id"]).distinct().collect())
+    await_all([start_group(spark, data_dir, g, base) for g in groups])
+    outs = [f"{base}/{g}/out" for g in groups]
     if not outs:
         return topics.consume(_records(spark, data_dir, ["topic", "partition", "offset", "value"]),
                               _positions(spark, data_dir)).select(
