@@ -187,3 +187,78 @@ def test_dedup_stream(spark, sf001, scratch_dir):
     got = spark.read.parquet(out)
     assert got.count() == got.select("req_id").distinct().count() == load(spark, sf001, "access_log") \
         .select("req_id").distinct().count()
+
+
+def test_time_and_event_functions(spark):
+    import datetime as dt
+
+    from logweave.functions import events, time
+    # Made-up event for the test: the time of a sample file name, in epoch milliseconds.
+    df = spark.createDataFrame([(1407644509504, {"a": "1"}, bytearray(b"hello \xff"))],
+                               "ms long, headers map<string,string>, body binary")
+    row = df.select(time.round_time(F.timestamp_millis("ms"), 10, "minute").alias("b"),
+                    events.header("headers", "a").alias("a"), events.header("headers", "zz").alias("zz"),
+                    events.with_header("headers", "a", F.lit("2")).alias("h2"),
+                    events.body_text("body").alias("t")).first()
+    assert row.b == dt.datetime(2014, 8, 10, 4, 20)
+    assert (row.a, row.zz, row.h2) == ("1", None, {"a": "2"})
+    assert row.t == "hello �"
+
+
+def test_pipeline_and_custom_sink(spark, sf001, scratch_dir):
+    from dataclasses import dataclass
+
+    from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+
+    from logweave.schemas import RAW_LINES
+    from logweave.sources.tables import stream_glob
+    from logweave.streaming import flows
+    stream = spark.readStream.schema(RAW_LINES).parquet(stream_glob(spark, f"{sf001}/raw_lines.parquet"))
+    out = os.path.join(scratch_dir, "piped")
+    flows.run_pipeline(stream, [lambda d: d.where(F.col("source") == "tail"), lambda d: d.select("path", "line_no")],
+                       out, os.path.join(scratch_dir, "ck"))
+    want = spark.read.parquet(f"{sf001}/raw_lines.parquet").where("source = 'tail'").count()
+    assert spark.read.parquet(out).count() == want
+
+    target = os.path.join(scratch_dir, "lines_sink")
+
+    @dataclass
+    class Done(WriterCommitMessage):
+        tmp: str
+
+    class LinesWriter(DataSourceWriter):
+        def __init__(self, path):
+            self.path = path
+
+        def write(self, rows):
+            from pyspark import TaskContext
+            part = TaskContext.get().partitionId()
+            tmp = os.path.join(self.path, f".part-{part}.tmp")
+            os.makedirs(self.path, exist_ok=True)
+            with open(tmp, "w") as fh:
+                for r in rows:
+                    fh.write(f"{r[0]}\n")
+            return Done(tmp)
+
+        def commit(self, messages):
+            for m in messages:
+                os.replace(m.tmp, m.tmp.replace(".part-", "part-").replace(".tmp", ".txt"))
+
+        def abort(self, messages):
+            for m in messages:
+                if m is not None and os.path.exists(m.tmp):
+                    os.remove(m.tmp)
+
+    class LinesSink(DataSource):
+        @classmethod
+        def name(cls):
+            return "test_lines_sink"
+
+        def writer(self, schema, overwrite):
+            return LinesWriter(self.options["path"])
+
+    sinks.register_sink(spark, LinesSink)
+    spark.range(10).write.format("test_lines_sink").mode("append").option("path", target).save()
+    written = sorted(int(x) for f in os.listdir(target) if f.endswith(".txt")
+                     for x in open(os.path.join(target, f)).read().split())
+    assert written == list(range(10))
