@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweave import paths
 from logweave.schemas import BY_NAME
-from logweave.session import table_path
+from logweave.session import apply_runtime_settings, table_path
 
 
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
@@ -18,7 +18,12 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 
 def load(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scan the table ``name`` of a data folder with its declared schema when known."""
+    """Scan the table ``name`` of a data folder with its declared schema when known.
+
+    Every time rule of the jobs is stated in UTC, so the session time zone is
+    pinned to UTC here, where every job starts.
+    """
+    apply_runtime_settings(spark)
     path = table_path(data_dir, name)
     schema = BY_NAME.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -39,6 +44,7 @@ def stream_glob(spark: SparkSession, path: str) -> str:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a landed table as a stream with its explicit schema."""
+    apply_runtime_settings(spark)
     reader = spark.readStream.schema(BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
