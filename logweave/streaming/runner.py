@@ -49,11 +49,10 @@ def batch_name(run: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, path: str, batch: str | int, partition_by: Sequence[str] = (),
                 fmt: str = "parquet") -> None:
     """Write one micro-batch under ``path/batch=<batch>``, replacing any earlier attempt of it."""
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     name = batch if isinstance(batch, str) else batch_name("run", batch)
     (df.withColumn(BATCH_COL, F.lit(name))
-     .write.mode("overwrite").format(fmt).partitionBy(BATCH_COL, *partition_by).save(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
+     .partitionBy(BATCH_COL, *partition_by).save(path))
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[str]:
