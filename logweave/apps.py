@@ -1,6 +1,6 @@
 """Command-line applications for scheduled and long-running jobs.
 
-Run with ``spark-submit --py-files logweave.zip -m logweave.apps <command> ...``
+Run with ``spark-submit --py-files logweave.zip logweave/apps.py <command> ...``
 or ``python -m logweave.apps <command> ...``. Each command takes its input,
 output and checkpoint locations as arguments.
 """
