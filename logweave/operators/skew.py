@@ -34,18 +34,34 @@ def top_keys(counts: DataFrame, key: str, n: int, count_col: str = "n",
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def hot_keys(df: DataFrame, key: str, n: int = 10, fraction: float = 1.0, seed: int = 42) -> DataFrame:
+def row_sample(df: DataFrame, fraction: float, seed: int, row_id: Sequence[str] | None = None) -> DataFrame:
+    """Each row kept independently with probability ``fraction``, repeatable for ``seed``.
+
+    With ``row_id`` (columns that identify a physical row, such as the file
+    name and the row's index in it) the decision is a seeded hash of that
+    identity, so the sample does not change with partitioning or cluster
+    size. Without it Spark's per-partition sampler is used.
+    """
+    if not row_id:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    buckets = 1 << 30
+    h = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id]), F.lit(buckets))
+    return df.where(h < F.lit(int(fraction * buckets)))
+
+
+def hot_keys(df: DataFrame, key: str, n: int = 10, fraction: float = 1.0, seed: int = 42,
+             row_id: Sequence[str] | None = None) -> DataFrame:
     """Most frequent keys as ``(rank, key, n)``; with ``fraction < 1`` counts are sample counts."""
-    src = df.select(key)
+    src = df.select(key, *(row_id or []))
     if fraction < 1.0:
-        src = src.sample(withReplacement=False, fraction=fraction, seed=seed)
-    return top_keys(key_counts(src, key), key, n).select("rank", key, "n")
+        src = row_sample(src, fraction, seed, row_id)
+    return top_keys(key_counts(src.select(key), key), key, n).select("rank", key, "n")
 
 
 def hot_keys_estimated(df: DataFrame, key: str, n: int = 10, fraction: float = 0.1,
-                       seed: int = 42) -> DataFrame:
+                       seed: int = 42, row_id: Sequence[str] | None = None) -> DataFrame:
     """Hot keys from a Bernoulli sample, with counts scaled back up to the full data."""
-    top = hot_keys(df, key, n=n, fraction=fraction, seed=seed)
+    top = hot_keys(df, key, n=n, fraction=fraction, seed=seed, row_id=row_id)
     return top.select("rank", key, (F.col("n") / F.lit(fraction)).alias("n_est"))
 
 

@@ -43,9 +43,15 @@ def hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_keys_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hot user keys estimated from a repeatable 10% Bernoulli sample of rows."""
-    return skew.hot_keys_estimated(_access(spark, data_dir, ["user_id"]), "user_id",
-                                   n=10, fraction=0.1, seed=42)
+    """Hot user keys estimated from a repeatable 10% Bernoulli sample of rows.
+
+    Each physical row (file name, row index in the file) is sampled by a
+    seeded hash, so repeated copies of a row are sampled independently and
+    the sample is the same whatever the partitioning.
+    """
+    rows = _access(spark, data_dir).select(
+        "user_id", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return skew.hot_keys_estimated(rows, "user_id", n=10, fraction=0.1, seed=42, row_id=["_file", "_row"])
 
 
 SKEW_REPORT_SQL = """
