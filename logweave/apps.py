@@ -23,7 +23,11 @@ from logweave.streaming import flows
 def spool_ingest(args: argparse.Namespace) -> None:
     """Ingest landed spool lines (Parquet) once per file path into an append-only events table."""
     spark = build_session("spool-ingest")
-    lines = spark.readStream.schema(RAW_LINES).parquet(args.input)
+    reader = spark.readStream.schema(RAW_LINES)
+    if args.archive:
+        # Finished landing files are moved out of the input folder once ingested.
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", args.archive)
+    lines = reader.parquet(args.input)
     if args.source:
         lines = lines.where(F.col("source") == args.source)
     flows.ingest_spool(lines, args.output, args.checkpoint)
@@ -54,6 +58,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--source", default="spool")
+    s.add_argument("--archive", default=None, help="folder that receives finished landing files")
     s.set_defaults(run=spool_ingest)
     a = sub.add_parser("access-load", help=access_load.__doc__)
     a.add_argument("--input", required=True)

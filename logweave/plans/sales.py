@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from logweave.operators import admission, joins, skew, tables
 from logweave.operators.windows import blocked_running
 from logweave.session import work_dir
-from logweave.sources.tables import load
+from logweave.sources.tables import load, stream_table
+from logweave.streaming.runner import run_available
+from logweave.streaming.state import admit_stream
 
 
 def _requests(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -131,10 +133,18 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flash_sale_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Admit requests first come, first served per item within window, stock and user limit."""
-    reqs = _requests(spark, data_dir, ["request_id", "item_id", "user_id", "qty", "ts"])
-    items = load(spark, data_dir, "sale_stock")
-    return admission.admit(reqs, items)
+    """Admit requests first come, first served per item within window, stock and user limit.
+
+    Requests are processed as a stream with per-item state (remaining stock
+    and each user's admitted quantity), in (ts, request_id) order within each
+    micro-batch. :func:`admission.admit` computes the same decisions as one
+    batch job, in parallel even for a single very busy item.
+    """
+    base = work_dir(spark, "admission")
+    stream = stream_table(spark, data_dir, "sale_requests")
+    decided = admit_stream(stream, load(spark, data_dir, "sale_stock"))
+    run_available(decided.writeStream.format("parquet").option("path", f"{base}/out"), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/out").select("request_id", "item_id", "user_id", "admitted", "reason")
 
 
 def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:

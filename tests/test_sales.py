@@ -59,6 +59,10 @@ def test_admission_matches_brute_force(spark, request, which):
     got = {r.request_id: r.reason for r in sales.flash_sale_admission(spark, data_dir).collect()}
     assert got == want
     from logweave.operators import admission
+    batch = {r.request_id: r.reason for r in admission.admit(
+        spark.read.parquet(f"{data_dir}/sale_requests.parquet"),
+        spark.read.parquet(f"{data_dir}/sale_stock.parquet")).collect()}
+    assert batch == want
     r_df = spark.read.parquet(f"{data_dir}/sale_requests.parquet")
     i_df = spark.read.parquet(f"{data_dir}/sale_stock.parquet")
     parallel = {r.request_id: r.reason for r in admission.admit(r_df, i_df, max_group_rows=0).collect()}
