@@ -205,7 +205,7 @@ def test_time_and_event_functions(spark):
     assert row.t == "hello �"
 
 
-def test_pipeline_and_custom_sink(spark, sf001, scratch_dir):
+def test_flow_and_custom_sink(spark, sf001, scratch_dir):
     from dataclasses import dataclass
 
     from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
@@ -215,7 +215,7 @@ def test_pipeline_and_custom_sink(spark, sf001, scratch_dir):
     from logweave.streaming import flows
     stream = spark.readStream.schema(RAW_LINES).parquet(stream_glob(spark, f"{sf001}/raw_lines.parquet"))
     out = os.path.join(scratch_dir, "piped")
-    flows.run_pipeline(stream, [lambda d: d.where(F.col("source") == "tail"), lambda d: d.select("path", "line_no")],
+    flows.run_flow(stream, [lambda d: d.where(F.col("source") == "tail"), lambda d: d.select("path", "line_no")],
                        out, os.path.join(scratch_dir, "ck"))
     want = spark.read.parquet(f"{sf001}/raw_lines.parquet").where("source = 'tail'").count()
     assert spark.read.parquet(out).count() == want
