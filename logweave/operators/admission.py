@@ -108,6 +108,7 @@ def _decide_parallel(el: DataFrame, block: str) -> DataFrame:
     risky = el.where(F.col("tent") & (F.col("icum") > F.col("stock"))).groupBy("item_id").agg(
         F.min(F.struct("pos", "icum", "qty")).alias("_r")).select(
         "item_id", F.col("_r.pos").alias("_star"), (F.col("_r.icum") - F.col("_r.qty")).alias("_used"))
+    # One row per item on this path: bounded by the item table.
     el = el.join(F.broadcast(risky), "item_id", "left").checkpoint()
     before = F.col("_star").isNull() | (F.col("pos") < F.col("_star"))
 
@@ -143,6 +144,7 @@ def _decide_parallel(el: DataFrame, block: str) -> DataFrame:
     # Reasons in the tail: the state just before each request, from the few tail admissions.
     tail = cands.join(item_state.select("item_id", F.col("_rem").alias("_rem0")), "item_id")
     if admitted2 is not None:
+        # Tail admissions: fewer than Q per item, so bounded by the item table times Q.
         adm = F.broadcast(admitted2.select("item_id", F.col("pos").alias("_apos"), F.col("_qty").alias("_aq"),
                                            F.col("user_id").alias("_au"), F.col("request_id").alias("_aid")))
         prior = tail.join(adm, (tail["item_id"] == adm["item_id"]) & (adm["_apos"] < tail["pos"]), "left") \

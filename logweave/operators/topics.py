@@ -48,6 +48,7 @@ def assign_offsets(df: DataFrame, topic: str, partitions: int, key: Column, orde
     rows = df.withColumn("topic", F.lit(topic)).withColumn("partition", partition_for(key, partitions))
     numbered = blocked_running(rows, PARTITION_KEYS, order, block, position_col="_pos")
     if base is not None:
+        # One row per topic partition: bounded by the topic's partition count.
         numbered = numbered.join(F.broadcast(base.select(*PARTITION_KEYS, "end_offset")),
                                  PARTITION_KEYS, "left")
         start = F.coalesce(F.col("end_offset"), F.lit(0))
@@ -60,10 +61,13 @@ def assign_offsets(df: DataFrame, topic: str, partitions: int, key: Column, orde
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:
     """Append records partitioned by topic and partition, sorted by offset in each file.
 
-    One Spark job writes the whole append and commits it at the end, so a
-    failed append adds no files.
+    Records are range-partitioned on (topic, partition, offset), so a busy
+    topic partition is written by many tasks, each holding one contiguous
+    offset range: no task writes a whole partition, and a seek touches only
+    the files whose offset range overlaps it. One Spark job writes the whole
+    append and commits it at the end, so a failed append adds no files.
     """
-    (records.repartition(*PARTITION_KEYS).sortWithinPartitions(*PARTITION_KEYS, "offset")
+    (records.repartitionByRange(*PARTITION_KEYS, "offset").sortWithinPartitions(*PARTITION_KEYS, "offset")
      .write.mode(mode).partitionBy(*PARTITION_KEYS).parquet(path))
 
 

@@ -141,6 +141,7 @@ def key_lookup(spark: SparkSession, data_dir: str, keys: list[str] | None = None
     table.write(merged_snapshot(snap, cmds), sort_by=["key"])
     state = table.read().where(F.col("key").isin(keys)).select("key", "value", "seq")
     wanted = spark.createDataFrame([(k,) for k in keys], "key string")
+    # At most one state row per requested key, so the broadcast side is bounded by the key list.
     hits = wanted.join(F.broadcast(state.withColumn("found", F.lit(True))), "key", "left")
     return hits.select("key", F.coalesce("found", F.lit(False)).alias("found"), "value", "seq")
 

@@ -152,8 +152,8 @@ def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = _requests(spark, data_dir, ["request_id", "item_id", "user_id", "qty", "ts"])
     items = load(spark, data_dir, "sale_stock")
     admitted = admission.admit(reqs, items).where("admitted").select("request_id")
-    rows = reqs.join(admitted, "request_id", "left_semi").join(
-        F.broadcast(items.select("item_id", "stock")), "item_id")
+    rows = joins.broadcast_join(reqs.join(admitted, "request_id", "left_semi"),
+                                items.select("item_id", "stock"), "item_id")
     run = blocked_running(rows, ["item_id"], [F.col("ts"), F.col("request_id")],
                           F.date_trunc("minute", "ts"), position_col="_n", sum_of=F.col("qty"),
                           sum_col="_taken")
