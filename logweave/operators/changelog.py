@@ -17,8 +17,9 @@ rules allow a parallel formulation instead:
   version. Heads are found by pointer jumping (a few self-joins, each halving
   the distance), with the lineage cut by ``checkpoint`` between rounds.
 
-Segment numbers are a running count per key, computed in seq blocks so a hot
-key is spread over many tasks.
+Segment numbers and the state before each command are computed in seq
+blocks, so a hot key (even one written only conditionally, which is a single
+long segment) is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.windows import blocked_running
-from pyspark.sql import Window
+from logweave.operators.windows import blocked_last_before, blocked_running
 
 OPS = ("put", "delete")
 
@@ -105,9 +105,9 @@ def resolve(pending: DataFrame, snapshot: DataFrame, block_bits: int = 32) -> Da
     marked = marked.withColumn("_applied", applied).drop("_chain")
 
     # State just before each command: last applied command earlier in the segment, else the opener.
-    w = Window.partitionBy("key", "_seg").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    prev = F.max(F.when(F.col("_applied"), F.struct("seq", "_put"))).over(w)
-    marked = marked.withColumn("_prev", prev)
+    # A key written only conditionally is one long segment, so this is computed in seq blocks too.
+    marked = blocked_last_before(marked, ["key", "_seg"], "seq", F.shiftright("seq", block_bits),
+                                 F.when(F.col("_applied"), F.struct("seq", "_put")), "_prev")
     marked = marked.join(openers, ["key", "_seg"], "left")
     before = F.when(F.col("_prev").isNotNull(),
                     F.when(F.col("_prev._put"), F.col("_prev.seq"))).otherwise(F.col("_open_seq"))

@@ -79,3 +79,23 @@ def blocked_previous(df: DataFrame, keys: Sequence[str], order_col: str, block:
     tops = tops.withColumn("_prev_blk", F.lag("_top").over(Window.partitionBy(*keys).orderBy("_blk")))
     joined = blk.join(tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
     return joined.withColumn(prev_col, F.coalesce("_p", "_prev_blk")).drop("_blk", "_p", "_prev_blk")
+
+
+def blocked_last_before(df: DataFrame, keys: Sequence[str], order_col: str, block: Column,
+                        value: Column, name: str) -> DataFrame:
+    """Add, per row, the greatest non-null ``value`` among earlier rows of its key (by ``order_col``).
+
+    ``value`` is typically ``when(condition, struct(order_col, ...))``, which
+    gives "the last earlier row meeting the condition". Computed per (key,
+    block) in parallel plus a prefix over the key's earlier blocks, so one
+    key is never a single task. ``block`` must not decrease along ``order_col``.
+    """
+    keys = list(keys)
+    blk = df.withColumn("_blk", block).withColumn("_v", value)
+    inner = Window.partitionBy(*keys, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    blk = blk.withColumn("_in", F.max("_v").over(inner))
+    tops = blk.groupBy(*keys, "_blk").agg(F.max("_v").alias("_top"))
+    earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tops.withColumn("_prev_blk", F.max("_top").over(earlier))
+    joined = blk.join(tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
+    return joined.withColumn(name, F.coalesce("_in", "_prev_blk")).drop("_blk", "_v", "_in", "_prev_blk")
