@@ -16,6 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_blocks(rows: DataFrame, blocks: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join per-block values back to the rows on key columns and block, null keys matching null."""
+    renamed = blocks
+    for c in on:
+        renamed = renamed.withColumnRenamed(c, f"_b_{c}")
+    cond = None
+    for c in on:
+        eq = rows[c].eqNullSafe(renamed[f"_b_{c}"])
+        cond = eq if cond is None else cond & eq
+    return rows.join(renamed, cond).drop(*[f"_b_{c}" for c in on])
+
+
 def blocked_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column], block: Column,
                     position_col: str = "position", sum_of: Column | None = None,
                     sum_col: str = "running_sum") -> DataFrame:
@@ -44,7 +56,7 @@ def blocked_running(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     if sum_of is not None:
         totals = totals.withColumn("_s_before", F.coalesce(F.sum("_blk_sum").over(before), F.lit(0)))
         cols.append("_s_before")
-    joined = blk.join(totals.select(*cols), [*keys, "_blk"] if keys else ["_blk"])
+    joined = _join_blocks(blk, totals.select(*cols), [*keys, "_blk"])
     joined = joined.withColumn(position_col, (F.col("_n_before") + F.col("_rn")).cast("long"))
     drop = ["_blk", "_rn", "_n_before"]
     if sum_of is not None:
@@ -77,7 +89,7 @@ def blocked_previous(df: DataFrame, keys: Sequence[str], order_col: str, block:
     blk = blk.withColumn("_p", F.lag(order_col).over(inner))
     tops = blk.groupBy(*keys, "_blk").agg(F.max(order_col).alias("_top"))
     tops = tops.withColumn("_prev_blk", F.lag("_top").over(Window.partitionBy(*keys).orderBy("_blk")))
-    joined = blk.join(tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
+    joined = _join_blocks(blk, tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
     return joined.withColumn(prev_col, F.coalesce("_p", "_prev_blk")).drop("_blk", "_p", "_prev_blk")
 
 
@@ -97,5 +109,5 @@ def blocked_last_before(df: DataFrame, keys: Sequence[str], order_col: str, bloc
     tops = blk.groupBy(*keys, "_blk").agg(F.max("_v").alias("_top"))
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     tops = tops.withColumn("_prev_blk", F.max("_top").over(earlier))
-    joined = blk.join(tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
+    joined = _join_blocks(blk, tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
     return joined.withColumn(name, F.coalesce("_in", "_prev_blk")).drop("_blk", "_v", "_in", "_prev_blk")
