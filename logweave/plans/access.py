@@ -215,11 +215,19 @@ LEFT JOIN user_profiles p ON a.user_id = p.user_id
 
 
 def profile_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct request with its user's profile attributes, null when there is none."""
+    """Each distinct request with its user's profile attributes, null when there is none.
+
+    A profile table small enough is sent to every task; a larger one is
+    joined with the hottest users' profiles broadcast and the rest shuffled,
+    so no task receives all requests of a hot user.
+    """
     reqs = distinct_requests(_access(spark, data_dir), ["user_id"])
     profiles = load(spark, data_dir, "user_profiles", ["user_id", "name", "country", "tier"])
-    return joins.broadcast_join(reqs, profiles, "user_id", "left") \
-        .select("req_id", "user_id", "name", "country", "tier")
+    if joins.fits_broadcast(profiles):
+        joined = reqs.join(F.broadcast(profiles), "user_id", "left")
+    else:
+        joined = skew.skew_join(reqs, profiles, "user_id", skew.hot_key_values(reqs, "user_id", 10), "left")
+    return joined.select("req_id", "user_id", "name", "country", "tier")
 
 
 USER_COGROUP_SQL = """

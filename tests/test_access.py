@@ -42,3 +42,9 @@ def test_join_strategies(spark, sf001, job, operator):
     df.write.format("noop").mode("overwrite").save()
     assert operator in df._jdf.queryExecution().executedPlan().toString()
     assert_same(df, duck(sf001), access.SKEW_JOIN_PROFILES_SQL)
+
+
+def test_profile_left_join_large_profile_path(spark, sf001, monkeypatch):
+    from logweave.operators import joins
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df, max_rows=0: False)
+    assert_same(access.profile_left_join(spark, sf001), duck(sf001), access.PROFILE_LEFT_JOIN_SQL)
