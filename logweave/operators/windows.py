@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.staging import staged
+
 
 def _join_blocks(rows: DataFrame, blocks: DataFrame, on: Sequence[str]) -> DataFrame:
     """Join per-block values back to the rows on key columns and block, null keys matching null."""
@@ -111,3 +113,48 @@ def blocked_last_before(df: DataFrame, keys: Sequence[str], order_col: str, bloc
     tops = tops.withColumn("_prev_blk", F.max("_top").over(earlier))
     joined = _join_blocks(blk, tops.select(*keys, "_blk", "_prev_blk"), [*keys, "_blk"])
     return joined.withColumn(name, F.coalesce("_in", "_prev_blk")).drop("_blk", "_v", "_in", "_prev_blk")
+
+
+def ranged_running(df: DataFrame, keys: Sequence[str], order: Sequence[str], position_col: str = "position",
+                   sums: dict[str, str] | None = None) -> DataFrame:
+    """Add a 1-based position per key in ``order``, and running sums, with blocks cut from the data.
+
+    The rows are range-partitioned by key and order, so Spark's own sampling
+    chooses edges that give blocks of similar size however the rows are spread
+    over keys or time. A block that continues a key from earlier blocks adds
+    their totals. A partition edge cuts at most one key, so there are fewer such
+    blocks than partitions, which bounds the table that is broadcast.
+
+    ``sums`` maps a new column to the column it totals (nulls count as zero).
+    ``order`` should end in a column that tells rows apart: ties are numbered
+    in any order and cannot be cut into several blocks. Null keys form a key
+    of their own.
+    """
+    keys, order, sums = list(keys), list(order), sums or {}
+    dealt = staged(df.repartitionByRange(*keys, *order).withColumn("_blk", F.spark_partition_id()), "ranged")
+    inner = Window.partitionBy("_blk", *keys).orderBy(*order)
+    rows = dealt.withColumn(position_col, F.row_number().over(inner).cast("long"))
+    upto = inner.rowsBetween(Window.unboundedPreceding, 0)
+    for name, value in sums.items():
+        rows = rows.withColumn(name, F.sum(F.coalesce(F.col(value), F.lit(0))).over(upto))
+    totals = dealt.groupBy("_blk", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(F.coalesce(F.col(v), F.lit(0))).alias(f"_t_{n}") for n, v in sums.items()])
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    added = {position_col: "_n", **{n: f"_t_{n}" for n in sums}}
+    offsets = (totals.select("_blk", *keys, *[F.sum(t).over(before).alias(f"_o_{n}") for n, t in added.items()])
+               .where(F.col(f"_o_{position_col}").isNotNull()))
+    joined = _join_blocks_left(rows, F.broadcast(offsets), ["_blk", *keys])
+    for name in added:
+        joined = joined.withColumn(name, F.col(name) + F.coalesce(F.col(f"_o_{name}"), F.lit(0)))
+    return joined.drop("_blk", *[f"_o_{n}" for n in added])
+
+
+def _join_blocks_left(rows: DataFrame, blocks: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left form of :func:`_join_blocks`: rows without a matching block stay."""
+    for c in on:
+        blocks = blocks.withColumnRenamed(c, f"_b_{c}")
+    cond = None
+    for c in on:
+        eq = rows[c].eqNullSafe(blocks[f"_b_{c}"])
+        cond = eq if cond is None else cond & eq
+    return rows.join(blocks, cond, "left").drop(*[f"_b_{c}" for c in on])
