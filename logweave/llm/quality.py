@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.letters import gram_hashes, letter_words, whole_word_hashes
-from logweave.llm.words import hash_runs, text_bytes, word_starts
+from logweave.llm.words import hash_runs, slices, text_bytes, word_starts
 from logweave.sources.tables import load
 from logweave.staging import staged
 
@@ -55,15 +55,18 @@ def shape(texts: pa.Array) -> np.ndarray:
     count = np.diff(firsts)
 
     def share(mask: np.ndarray) -> np.ndarray:
-        total = np.concatenate([[0], np.cumsum(mask, dtype=np.int64)])
-        return np.diff(total[offsets]) / np.maximum(np.diff(offsets), 1)
+        filled = np.flatnonzero(np.diff(offsets))
+        counts = np.zeros(len(offsets) - 1)
+        if len(filled):
+            counts[filled] = np.add.reduceat(mask, offsets[filled], dtype=np.int64)
+        return counts / np.maximum(np.diff(offsets), 1)
 
     repeats = (again[firsts[1:]] - again[np.minimum(firsts[:-1] + 1, firsts[1:])]) / np.maximum(count, 1)
     return np.stack([share(~_PLAIN[data]), share(_UPPER[data]), repeats, count > 0], axis=1).astype(np.float32)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "text"):
         slots = [[] for _ in range(batch.num_rows)]
         for owner, found in word_slots(batch.column("text")):
             first = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -127,7 +130,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
 def _score(shared) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, last = shared.value
-        for batch in batches:
+        for batch in slices(batches, "text"):
             texts = batch.column("text")
             shapes = shape(texts)
             evidence = (shapes @ last).astype(float)
