@@ -9,9 +9,11 @@ are confirmed on their full shingle sets, read from the texts.
 
 No bucket is expanded into all its pairs. Equal sets count as one, the members of
 a bucket are first compared with one hub, and confirmed links are joined into
-components. Only members that are still in different components of one bucket
-are then compared with each other, in cells of bounded size, so no link between
-components is lost.
+components. Then every set meets the most similar of its buckets' hubs that lies in
+another component, with new hubs in every turn, which joins chains of edited copies.
+Members that are still in different components of one bucket are at last compared
+wherever they share one of their rarest shingles, as all similar sets do, so no link
+between components is lost.
 
 At the threshold a pair misses all 32 bands with a probability of 5e-6; the
 estimate is wrong by more than the margin allowed with one of about 1e-6.
@@ -25,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logweave.llm.components import connected_components
 from logweave.llm.words import mix, shingle_hashes, shingles_by_text, word_hashes
@@ -36,7 +39,7 @@ BANDS = 32
 LOW_BITS = 4
 SIMILAR_PERCENT = 75
 ESTIMATE_MARGIN = 0.19
-CELL_SETS = 1024
+HUB_TURNS = 2
 
 _SIGNED = "doc_id long, row_key long, n_shingles long, set_id long, bits array<long>, bands array<long>"
 _rng = np.random.default_rng(20240503)
@@ -114,28 +117,38 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, firsts = word_hashes(batch.column(name))
             sides.append([hashes[i:j] for i, j in zip(firsts[:-1], firsts[1:])])
         keep = [similar(np.unique(shingle_hashes(a)), np.unique(shingle_hashes(b))) for a, b in zip(*sides)]
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _confirm_cell(texts: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Confirm the pairs of one cell: each text is hashed once, each ``a`` is counted against all ``b`` at once."""
-    ids = texts.column("set_id").to_numpy()
-    sets = dict(zip(ids, (np.unique(s) for s in shingles_by_text(texts.column("text")))))
-    a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
-    others, place = np.unique(b, return_inverse=True)
-    vocabulary, tokens = np.unique(np.concatenate([sets[x] for x in others]), return_inverse=True)
-    sizes = np.array([len(sets[x]) for x in others])
-    begins = np.cumsum(sizes) - sizes
-    keep = np.zeros(len(a), bool)
-    order = np.argsort(a, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(a[order])) + 1):
-        own = sets[a[rows[0]]]
-        found = np.minimum(np.searchsorted(vocabulary, own), len(vocabulary) - 1)
-        held = np.zeros(len(vocabulary), np.int64)
-        held[found[vocabulary[found] == own]] = 1
-        shared = np.add.reduceat(held[tokens], begins)[place[rows]]
-        keep[rows] = 100 * shared >= SIMILAR_PERCENT * (len(own) + sizes[place[rows]] - shared)
-    return pairs.select(["a", "b"]).filter(pa.array(keep))
+        yield batch.select(["root_a", "root_b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.unique(shingles).view(np.int64) for shingles in shingles_by_text(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
+
+
+def _sharing_rare_shingles(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """(a, b, root_a, root_b): every pair of ``texts`` (set_id, text) from two components that can reach the threshold.
+
+    With all shingles in one order, rare ones first, two similar sets share a shingle
+    among the first few of each; how many follows from their sizes, and so does how
+    many may come before it. Edited copies that are too far apart differ in more rare
+    shingles than that, so a large group of them gives few pairs.
+    """
+    least = SIMILAR_PERCENT / 100
+    listed = staged(texts.mapInArrow(_list_shingles, "set_id long, shingles array<long>").join(roots, "set_id"), "dedup-shingles")
+    rows = listed.select("set_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"))
+    order = Window.partitionBy("set_id").orderBy("held", "shingle")
+    ranked = rows.join(counts, "shingle").withColumn("at", F.row_number().over(order)).where("held > 1")
+    first = staged(ranked.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * least) + 1).drop("held"), "dedup-rare")
+    larger = first.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "root", "n", "at")])
+    smaller = (first.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * (2 * least / (1 + least)) - 1e-9) + 1)
+               .select(F.col("shingle").alias("same"), *[F.col(c).alias(f"{c}_b") for c in ("set_id", "root", "n", "at")]))
+    possible = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) + 1
+    enough = ((F.col("root_a") != F.col("root_b")) & (F.col("n_b") <= F.col("n_a")) & (F.col("n_b") >= F.col("n_a") * least)
+              & (possible >= (F.col("n_a") + F.col("n_b")) * (least / (1 + least)) - 1e-9))
+    return (larger.join(smaller, (F.col("shingle") == F.col("same")) & enough)
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "root_a", "root_b").distinct())
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -144,6 +157,21 @@ def _texts_of(nodes: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame
     return staged(docs.join(holders, "row_key").select("set_id", "text").dropDuplicates(["set_id"]), "dedup-texts")
 
 
+def _confirmed(pairs: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (a, b, root_a, root_b) whose full shingle sets are similar."""
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")), docs, signed)
+    both = (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
+            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    return staged(both.mapInArrow(_confirm, "root_a long, root_b long"), "dedup-links")
+
+
+def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (set_id, root) after joining the components that ``links`` (root_a, root_b) connect."""
+    joined = connected_components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return staged(roots.join(joined.select(F.col("node").alias("root"), F.col("root").alias("_new")), "root", "left")
+                  .select("set_id", F.coalesce("_new", "root").alias("root")), "dedup-roots")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (doc_id long, text string; other columns are ignored).
 
@@ -164,48 +192,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     hubs = staged(hubs.select("band", "hub"), "dedup-hubs")
 
     shared = staged(members.join(hubs, "band").select("band", "hub", "set_id").distinct(), "dedup-shared")
-    near = shared.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
     bits = staged(sets.join(shared.select("set_id").distinct(), "set_id").select("set_id", "bits")
                   .dropDuplicates(["set_id"]), "dedup-bits")
     likely = estimated_similarity(F.col("x"), F.col("y")) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN
     side_a = bits.select(F.col("set_id").alias("a"), F.col("bits").alias("x"))
     side_b = bits.select(F.col("set_id").alias("b"), F.col("bits").alias("y"))
-    first = staged(near.join(side_a, "a").join(side_b, "b").where(likely).select("a", "b"), "dedup-pairs")
-    texts = _texts_of(first.select(F.explode(F.array("a", "b")).alias("set_id")), docs, signed)
-    both = (first.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    links = staged(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long"), "dedup-links")
-    roots = staged(connected_components(links), "dedup-roots")
-
-    placed = (shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("band", "set_id", F.coalesce("root", "set_id").alias("root")))
-    largest = (placed.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.count(F.lit(1)).alias("roots"),
-                                         F.sum("n").alias("members"))
-               .where("roots > 1")
-               .select("band", F.col("top.root").alias("top"), F.ceil(F.col("members") / CELL_SETS).alias("parts")))
-    mixed = staged(placed.join(largest, "band").join(bits, "set_id"), "dedup-mixed")
-    strays = mixed.where("root <> top").select("band", F.col("set_id").alias("a"), F.col("root").alias("root_a"),
-                                               F.col("bits").alias("x"))
-    others = mixed.select("band", F.col("set_id").alias("b"), F.col("root").alias("root_b"), "top", "parts",
-                          F.col("bits").alias("y"))
-    apart = (F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("top")) | (F.col("a") < F.col("b")))
-    met = strays.join(others.withColumnRenamed("band", "band_b"), (F.col("band") == F.col("band_b")) & apart & likely)
-    left = (met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.min(F.struct("band", "parts")).alias("cell")))
-    left = left.join(first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    left = staged(left.select("a", "b", "cell.band", F.expr("pmod(a, cell.parts)").alias("i"),
-                              F.expr("pmod(b, cell.parts)").alias("j")), "dedup-pairs")
-    used = left.select("band", "i", "j", F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = used.join(_texts_of(used.select("set_id"), docs, signed), "set_id")
-    texts = texts.select(F.col("band").alias("cell"), F.col("i").alias("row"), F.col("j").alias("column"), "set_id", "text")
-    more = staged(texts.groupBy("cell", "row", "column").cogroup(left.groupBy("band", "i", "j"))
-                  .applyInArrow(_confirm_cell, "a long, b long"), "dedup-links")
-    if not more.isEmpty():
-        roots = staged(connected_components(links.union(more)), "dedup-roots")
+    near = shared.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
+    compared = staged(near.join(side_a, "a").join(side_b, "b").where(likely)
+                      .select("a", "b", F.col("a").alias("root_a"), F.col("b").alias("root_b")), "dedup-pairs")
+    alone = shared.select("set_id", F.col("set_id").alias("root")).distinct()
+    roots = _merged(alone, _confirmed(compared, docs, signed))
+
+    for turn in range(HUB_TURNS):
+        placed = shared.select("band", "set_id").join(roots, "set_id")
+        hub = F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", "band", F.lit(turn))).alias("hub")
+        hubs = placed.groupBy("band").agg(hub, (F.min("root") < F.max("root")).alias("mixed")).where("mixed")
+        met = (placed.join(hubs.select("band", "hub"), "band").where("root <> hub.root")
+               .select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"), F.col("root").alias("root_a"),
+                       F.col("hub.root").alias("root_b")).distinct())
+        closest = F.max_by(F.struct("b", "root_a", "root_b"), estimated_similarity(F.col("x"), F.col("y"))).alias("hub")
+        pairs = staged(met.join(side_a, "a").join(side_b, "b").where(likely).groupBy("a").agg(closest).select("a", "hub.*"), "dedup-pairs")
+        if pairs.isEmpty():
+            break
+        roots = _merged(roots, _confirmed(pairs, docs, signed))
+
+    placed = shared.select("band", "set_id").join(roots, "set_id")
+    mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
+    apart = staged(placed.join(mixed, "band").select("set_id", "root").distinct(), "dedup-apart")
+    if not apart.isEmpty():
+        pairs = _sharing_rare_shingles(_texts_of(apart.select("set_id"), docs, signed), apart)
+        pairs = staged(pairs.join(side_a, "a").join(side_b, "b").where(likely).select("a", "b", "root_a", "root_b"), "dedup-pairs")
+        roots = _merged(roots, _confirmed(pairs, docs, signed))
 
     placed = (signed.select("doc_id", "row_key", "n_shingles", "set_id")
-              .join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .join(roots, "set_id", "left")
               .withColumn("group_key", F.coalesce("root", "set_id")))
     lowest = placed.where("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("lowest"))
     return (placed.join(lowest, "group_key", "left")
