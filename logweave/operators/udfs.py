@@ -4,12 +4,15 @@ table functions, side effects and observed counters."""
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def map_udf(df: DataFrame, fn: Callable[[pd.Series], pd.Series], return_type: T.DataType | str,
@@ -19,33 +22,37 @@ def map_udf(df: DataFrame, fn: Callable[[pd.Series], pd.Series], return_type: T.
     return df.withColumn(name, udf(F.col(col)))
 
 
-def combine_udaf(df: DataFrame, key: str, value: str, create: Callable, merge_value: Callable,
-                 merge_combiners: Callable, result_type: str) -> DataFrame:
+def combine_udaf(df: DataFrame, key: str | Sequence[str], value: str, create: Callable, merge_value: Callable,
+                 merge_combiners: Callable, result_type: str, finish: Callable = lambda state: state) -> DataFrame:
     """Per-key combine with Python functions: combiners per partition first, then merged per key.
 
     Each task folds its rows into one combiner per key (``create`` and
     ``merge_value``), so the shuffle carries at most one small state per key
-    and task; ``merge_combiners`` then folds those states per key. A hot key
-    sends one state per task, never all its rows.
+    and task; ``merge_combiners`` then folds those states per key and ``finish``
+    turns the last one into the column ``result``. A hot key sends one state per
+    task, never all its rows. Keys keep their exact values; null is a key.
     """
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    keys = [key] if isinstance(key, str) else list(key)
+    key_fields = [df.schema[k] for k in keys]
+    arrow_types = [to_arrow_type(f.dataType) for f in key_fields]
+    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
+    result_arrow = to_arrow_type(df.sparkSession.range(0).select(F.lit(None).cast(result_type)).schema[0].dataType)
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict = {}
-        for pdf in batches:
-            for k, v in zip(pdf[key].tolist(), pdf[value].tolist()):
+        for batch in batches:
+            columns = [batch.column(k).to_pylist() for k in keys]
+            for k, v in zip(zip(*columns), batch.column(value).to_pylist()):
                 acc[k] = merge_value(acc[k], v) if k in acc else create(v)
-        yield pd.DataFrame({key: list(acc.keys()), "_state": [pickle.dumps(s) for s in acc.values()]})
-
-    key_type = df.schema[key].dataType.simpleString()
-    states = df.select(key, value).mapInPandas(partial, f"{key} {key_type}, _state binary")
+        arrays = [pa.array([k[i] for k in acc], t) for i, t in enumerate(arrow_types)]
+        yield pa.RecordBatch.from_arrays([*arrays, pa.array(map(pickle.dumps, acc.values()), pa.binary())], [*keys, "_state"])
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        it = iter(pdf["_state"].tolist())
-        state = pickle.loads(next(it))
-        for s in it:
-            state = merge_combiners(state, pickle.loads(s))
-        return pd.DataFrame({key: [pdf[key].iloc[0]], "result": [state]})
+    def final(states: pa.Table) -> pa.Table:
+        merged = reduce(merge_combiners, map(pickle.loads, states.column("_state").to_pylist()))
+        return states.select(keys).slice(0, 1).append_column("result", pa.array([finish(merged)], result_arrow))
 
-    return states.groupBy(key).applyInPandas(final, f"{key} {key_type}, result {result_type}")
+    states = df.select(*keys, value).mapInArrow(partial, f"{key_ddl}, _state binary")
+    return states.groupBy(*keys).applyInArrow(final, f"{key_ddl}, result {result_type}")
 
 
 def flat_map_udtf(df: DataFrame, udtf_cls: type, return_type: str, *args: Column) -> DataFrame:

@@ -45,7 +45,7 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file atomically: write beside it, then rename."""
+    """Write a small marker file: write beside it, then rename over the old one, so a reader always finds one of them."""
     fs, hpath, jvm = _fs_and_path(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp-" + jvm.java.util.UUID.randomUUID().toString())
     out = fs.create(tmp, True)
@@ -53,10 +53,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
-        raise OSError(f"could not publish {path}")
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(
+        fs.makeQualified(tmp), fs.makeQualified(hpath), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -318,3 +318,36 @@ def topic_log_search(spark: SparkSession, data_dir: str, keyword: str = "checkou
     terms = query_terms(spark, keyword)
     index = spark.read.parquet(f"{base}/postings")
     return index.where(F.col("term").isin(terms)).select("msg_id", "partition", "offset", "tf")
+
+
+TOPIC_REPLAY_SQL = """
+SELECT r.* FROM topic_records r JOIN (
+  SELECT topic, "partition", min("offset") AS start FROM topic_records
+  WHERE timestamp >= TIMESTAMPTZ '2025-03-07 00:00:00+00' GROUP BY topic, "partition") s
+ON r.topic = s.topic AND r."partition" = s."partition" AND r."offset" >= s.start
+"""
+
+
+def offsets_at(records: DataFrame, since: dt.datetime) -> DataFrame:
+    """(topic, partition, start): the smallest offset at or after a point in time; partitions without one are left out."""
+    return (records.where(F.col("timestamp") >= F.lit(since)).groupBy("topic", "partition")
+            .agg(F.min("offset").alias("start")))
+
+
+def replay(stream: DataFrame, starts: DataFrame, target: str, checkpoint: str) -> None:
+    """Append to ``target`` every record of a topic stream from the offsets in ``starts`` on (topic, partition, start).
+
+    No consumer group's position is read or changed.
+    """
+    # One row per topic partition; a topic has far fewer partitions than a task has room for.
+    records = stream.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("start")).drop("start")
+    run_available(records.writeStream.format("parquet").option("path", target), checkpoint)
+
+
+def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All topics again from 7 March 2025 on, so that a consumer can redo its work."""
+    base = work_dir(spark, "replay")
+    starts = offsets_at(load(spark, data_dir, "topic_records"), dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc))
+    stream = stream_table(spark, data_dir, "topic_records")
+    replay(stream, starts, f"{base}/records", f"{base}/checkpoint")
+    return spark.read.schema(stream.schema).parquet(f"{base}/records")

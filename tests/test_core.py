@@ -149,15 +149,15 @@ def test_tail_source_resumes(spark, scratch_dir):
     from logweave.streaming.runner import run_available
     # Made-up log lines for the test; the last line is unfinished at first.
     with open(path, "w") as fh:
-        fh.write("exec tail 1\nhalf")
+        fh.write("door opened\nhalf")
     run_available(sources.tail_files(spark, os.path.join(folder, "*.log")).writeStream.format("parquet")
                   .option("path", out), ck)
-    assert [r.line for r in spark.read.parquet(out).collect()] == ["exec tail 1"]
+    assert [r.line for r in spark.read.parquet(out).collect()] == ["door opened"]
     with open(path, "a") as fh:
-        fh.write(" done\nexec tail 2\n")
+        fh.write(" done\nlamp lit\n")
     run_available(sources.tail_files(spark, os.path.join(folder, "*.log")).writeStream.format("parquet")
                   .option("path", out), ck)
-    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["exec tail 1", "exec tail 2", "half done"]
+    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["door opened", "half done", "lamp lit"]
 
 
 def test_table_ddl(spark, scratch_dir):
@@ -193,14 +193,14 @@ def test_time_and_event_functions(spark):
     import datetime as dt
 
     from logweave.functions import events, time
-    # Made-up event for the test: the time of a sample file name, in epoch milliseconds.
-    df = spark.createDataFrame([(1407644509504, {"a": "1"}, bytearray(b"hello \xff"))],
+    # Made-up event for the test: a time in epoch milliseconds.
+    df = spark.createDataFrame([(1922503512345, {"a": "1"}, bytearray(b"hello \xff"))],
                                "ms long, headers map<string,string>, body binary")
     row = df.select(time.round_time(F.timestamp_millis("ms"), 10, "minute").alias("b"),
                     events.header("headers", "a").alias("a"), events.header("headers", "zz").alias("zz"),
                     events.with_header("headers", "a", F.lit("2")).alias("h2"),
                     events.body_text("body").alias("t")).first()
-    assert row.b == dt.datetime(2014, 8, 10, 4, 20)
+    assert row.b == dt.datetime(2030, 12, 3, 4, 40)
     assert (row.a, row.zz, row.h2) == ("1", None, {"a": "2"})
     assert row.t == "hello �"
 
