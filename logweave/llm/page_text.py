@@ -56,6 +56,8 @@ OTHER_AREAS = {
                  "reader comments", "comment content", "comments area", "comment text", "user comments", "comments section"),
     "share": ("share", "social", "share buttons", "social links", "sharing", "follow us", "share bar"),
 }
+# An article may have a header of its own.
+_ELSEWHERE = frozenset(name for names in OTHER_AREAS.values() for name in names if " " not in name) - {"header"}
 _BEFORE, _AFTER = ("menu", "header", "notice", "advert", "form", "sidebar", "share"), (
     "comments", "footer", "sidebar", "advert", "notice", "form", "menu", "share")
 _NEUTRAL = ("container", "wrapper", "inner", "row", "col", "section", "page", "site", "block", "group", "body", "div", "div", "div", "layout", "box")
@@ -93,8 +95,7 @@ def block_features(blocks: list[Block], known: dict) -> np.ndarray:
 
 def is_marked_article(names: frozenset[str]) -> bool:
     """Whether a block lies in an article element and in no area of another kind."""
-    return bool(names & {"article", "main"}) and not names & {
-        "nav", "aside", "footer", "form", "comment", "comments", "ad", "ads", "sidebar", "share", "related", "notice"}
+    return bool(names & {"article", "main"}) and not names & _ELSEWHERE
 
 
 def _area(rng: np.random.Generator, names: tuple[str, ...]) -> set[str]:

@@ -130,7 +130,7 @@ def _search_block(ids: np.ndarray, lowest: np.ndarray, slices: np.ndarray, query
         planes: dict[int, list] = {}
         for j in range(int(size.max(initial=0)).bit_length()):
             used = np.flatnonzero((size >> j) & 1)
-            for b in range(bits):
+            for b in range(bits if len(used) else 0):
                 planes.setdefault(j + b, []).append(signed[b, used])
         score = add_bitmaps({w: np.concatenate(p) for w, p in planes.items()})
         own = np.zeros(words * 64, np.uint8)

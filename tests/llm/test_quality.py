@@ -42,5 +42,5 @@ def test_odd_rows(spark, odd_docs, no_docs):
     found = score_quality(odd_docs, labels).collect()
     assert len(found) == odd_docs.count()
     assert all(r.quality == 0 and not r.kept for r in found if r.doc_id in (2, 3, 4))
-    assert keep_good(odd_docs, labels.limit(0)).count() == odd_docs.where("trim(text, ' \t\n') <> ''").count()
+    assert sorted(r.doc_id or 0 for r in keep_good(odd_docs, labels.limit(0)).collect()) == [0, 1, 1, 1, 5, 6, 7, 8]
     assert score_quality(no_docs, labels).count() == keep_good(no_docs, labels).count() == 0
