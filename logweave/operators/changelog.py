@@ -74,11 +74,11 @@ def _pointer_jump(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise RuntimeError("chain resolution did not converge")
 
 
-def resolve(pending: DataFrame, snapshot: DataFrame, block_bits: int = 32) -> DataFrame:
-    """Mark every pending command ``_applied`` and give the state seq just before it.
+def resolve(pending: DataFrame, snapshot: DataFrame, block_bits: int = 32, with_before: bool = False) -> DataFrame:
+    """Mark every pending command ``_applied`` (bool) and add its segment ``_seg``.
 
-    Adds ``_applied`` (bool), ``_before`` (the key's seq just before the
-    command, null when absent) and ``_seg``.
+    ``with_before`` also adds ``_before``: the key's seq just before the command,
+    null when absent. Only callers that report it pay for it.
     """
     uncond = (F.col("_valid") & F.col("if_seq").isNull()).cast("long")
     numbered = blocked_running(pending.withColumn("_u", uncond), ["key"], [F.col("seq")],
@@ -103,6 +103,8 @@ def resolve(pending: DataFrame, snapshot: DataFrame, block_bits: int = 32) -> Da
     marked = numbered.join(on_chain, ["key", "seq"], "left")
     applied = (F.col("_u") == 1) | F.coalesce(F.col("_chain"), F.lit(False))
     marked = marked.withColumn("_applied", applied).drop("_chain")
+    if not with_before:
+        return marked.drop("_u")
 
     # State just before each command: last applied command earlier in the segment, else the opener.
     # A key written only conditionally is one long segment, so this is computed in seq blocks too.
@@ -137,7 +139,7 @@ def replay(snapshot: DataFrame, commands: DataFrame, as_of: Column | None = None
 def conditional_outcomes(snapshot: DataFrame, commands: DataFrame) -> DataFrame:
     """Per conditional command: expected and actual version, and whether it applied."""
     pending = pending_commands(commands, last_applied_seq(snapshot))
-    r = resolve(pending, snapshot)
+    r = resolve(pending, snapshot, with_before=True)
     return r.where(F.col("if_seq").isNotNull()).select(
         "seq", "key", F.col("if_seq").alias("expected"), F.col("_before").alias("actual"),
         (F.col("_applied") & F.col("_valid")).alias("applied"))

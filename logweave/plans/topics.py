@@ -225,7 +225,7 @@ def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt = f"{base}/checkpoint"
     sink = FirstPerKey(f"{base}/table", ["msg_id"], dedup_messages, run_tag(ckpt))
     run_available(stream_table(spark, data_dir, "topic_records").writeStream.foreachBatch(sink), ckpt)
-    return read_output(spark, f"{base}/table", ["msg_id", "topic", "partition", "offset", "timestamp"])
+    return read_output(spark, f"{base}/table", "msg_id string, topic string, partition int, offset long, timestamp timestamp")
 
 
 RETENTION_CUTOFF = dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc)

@@ -81,7 +81,13 @@ def earlier_output(spark: SparkSession, path: str, batch: str, schema=None) -> D
     return reader.parquet(path).where(F.col(BATCH_COL) != batch)
 
 
-def read_output(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_output(spark: SparkSession, path: str, columns: Sequence[str] | str | None = None) -> DataFrame:
+    """The rows that a stream has written. With ``columns`` as "name type, ..." a stream without rows gives an empty table."""
+    if isinstance(columns, str):
+        empty = spark.createDataFrame([], columns)
+        if not paths.exists(spark, path):
+            return empty
+        return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df.drop(BATCH_COL)
 
