@@ -207,25 +207,34 @@ UNION ALL SELECT msg_id, topic, "partition", "offset", "timestamp" FROM m WHERE
 """
 
 
+COPY_ORDER = ["timestamp", "topic", "partition", "offset"]
+
+
 def dedup_messages(records: DataFrame) -> DataFrame:
     """Earliest stored copy per message id; records without an id are all kept."""
     with_id = records.select(topics.message_id("value").alias("msg_id"), "topic", "partition", "offset",
                              "timestamp")
-    out = topics.first_copies(with_id, "msg_id", ["timestamp", "topic", "partition", "offset"], [])
+    out = topics.first_copies(with_id, "msg_id", COPY_ORDER, [])
     return out.select("msg_id", "topic", "partition", "offset", "timestamp")
 
 
-def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic messages read as a stream with redelivered copies dropped, earliest stored copy kept.
+def deduplicate(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Store each message id of a topic stream once and return the earliest copies.
 
     The written table is the checkpointed set of seen message ids: a copy
-    arriving in any later micro-batch, or after a restart, is dropped.
+    arriving in any later micro-batch, or after a restart, is dropped unless it is
+    earlier than the stored one, which it then replaces.
     """
+    sink = FirstPerKey(table, ["msg_id"], dedup_messages, run_tag(checkpoint), COPY_ORDER)
+    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
+    stored = read_output(stream.sparkSession, table, "msg_id string, topic string, partition int, offset long, timestamp timestamp")
+    return topics.first_copies(stored, "msg_id", COPY_ORDER, []).select(*stored.columns)
+
+
+def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages read as a stream with redelivered copies dropped, earliest stored copy kept."""
     base = work_dir(spark, "deduped_messages")
-    ckpt = f"{base}/checkpoint"
-    sink = FirstPerKey(f"{base}/table", ["msg_id"], dedup_messages, run_tag(ckpt))
-    run_available(stream_table(spark, data_dir, "topic_records").writeStream.foreachBatch(sink), ckpt)
-    return read_output(spark, f"{base}/table", "msg_id string, topic string, partition int, offset long, timestamp timestamp")
+    return deduplicate(stream_table(spark, data_dir, "topic_records"), f"{base}/table", f"{base}/checkpoint")
 
 
 RETENTION_CUTOFF = dt.datetime(2025, 3, 7, tzinfo=dt.timezone.utc)

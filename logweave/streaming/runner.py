@@ -99,11 +99,16 @@ class FirstPerKey:
     the earliest copy); rows whose key was written by an earlier batch are
     dropped; the rest are written as this batch's partition. The written
     table is the set of seen keys, so replays and redeliveries change nothing.
+
+    With ``order``, a row that comes before the stored ones of its key is written
+    too, so the first stored row by ``order``, which readers take, does not depend on
+    where batches begin.
     """
 
     def __init__(self, path: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame],
-                 run: str = "run"):
+                 run: str = "run", order: Sequence[str] = ()):
         self.path = path
+        self.order = list(order)
         self.keys = list(keys)
         self.prepare = prepare
         self.run = run
@@ -113,7 +118,11 @@ class FirstPerKey:
         name = batch_name(self.run, batch_id)
         rows = self.prepare(batch)
         seen = earlier_output(spark, self.path, name)
-        if seen is not None:
+        if seen is not None and self.order:
+            first = seen.groupBy(*self.keys).agg(F.min(F.struct(*self.order)).alias("_first"))
+            earlier = F.col("_first").isNull() | (F.struct(*self.order) < F.col("_first"))
+            rows = rows.join(first, self.keys, "left").where(earlier).drop("_first")
+        elif seen is not None:
             rows = rows.join(seen.select(*self.keys).distinct(), self.keys, "left_anti")
         write_batch(rows, self.path, name)
         return name
