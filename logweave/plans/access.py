@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweave.operators import joins, skew
-from logweave.operators.windows import blocked_running
+from logweave.operators.windows import ranged_running
 from logweave.sources.tables import load
 
 # Access rows are redelivered as exact copies; jobs that count requests keep one row per id.
@@ -275,17 +275,15 @@ WINDOW w AS (PARTITION BY user_id ORDER BY ts, req_id ROWS BETWEEN UNBOUNDED PRE
 """
 
 
-def running_user_bytes(spark: SparkSession, data_dir: str, block: str = "hour") -> DataFrame:
+def running_user_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's requests numbered in time order with a running byte total.
 
-    Numbered per (user, ``block`` of ts) in parallel, then shifted by the
-    totals of the user's earlier blocks, so a hot user is not one task.
+    Numbered in ranges of user and time cut from the data, then shifted by the
+    totals of the user's earlier ranges, so a hot user is not one task.
     """
     reqs = distinct_requests(_access(spark, data_dir), ["user_id", "ts", "bytes"]) \
         .where(F.col("user_id").isNotNull())
-    out = blocked_running(reqs, ["user_id"], [F.col("ts"), F.col(REQUEST_ID)],
-                          F.date_trunc(block, "ts"), position_col="seq_no",
-                          sum_of=F.col("bytes"), sum_col="running_bytes")
+    out = ranged_running(reqs, ["user_id"], ["ts", REQUEST_ID], "seq_no", {"running_bytes": "bytes"})
     return out.select("user_id", "req_id", "seq_no", "running_bytes")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.operators import admission, joins, skew, tables
-from logweave.operators.windows import blocked_running
+from logweave.operators.windows import blocked_running, ranged_running
 from logweave.session import work_dir
 from logweave.sources.tables import load, stream_table
 from logweave.streaming.runner import run_available
@@ -41,12 +41,13 @@ SELECT request_id, row_number() OVER (ORDER BY ts, request_id) AS position FROM
 def request_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global (ts, request_id) position of every request, written in that order and read back.
 
-    Positions come from per-minute numbering shifted by earlier minutes'
-    counts, so no single task sorts everything; the write is range-partitioned
-    by position so files in name order hold the global order.
+    Rows are numbered in ranges cut from the data and shifted by the counts of
+    earlier ranges, so no single task sorts everything however bursty the sale is;
+    the write is range-partitioned by position so files in name order hold the
+    global order.
     """
     reqs = _requests(spark, data_dir, ["request_id", "ts"])
-    numbered = blocked_running(reqs, [], [F.col("ts"), F.col("request_id")], F.date_trunc("minute", "ts"))
+    numbered = ranged_running(reqs, [], ["ts", "request_id"])
     out = work_dir(spark, "request_order")
     numbered.select("request_id", "position").repartitionByRange("position") \
         .sortWithinPartitions("position").write.parquet(out)
