@@ -31,6 +31,9 @@ from logweave.operators.windows import blocked_last_before, blocked_running
 
 OPS = ("put", "delete")
 
+# Commands that one task numbers at a time, about.
+BLOCK_ROWS = 1_000_000
+
 
 def last_applied_seq(snapshot: DataFrame) -> int | None:
     """The snapshot's ``last_seq`` (one number for the whole snapshot), or None when empty."""
@@ -74,12 +77,19 @@ def _pointer_jump(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise RuntimeError("chain resolution did not converge")
 
 
-def resolve(pending: DataFrame, snapshot: DataFrame, block_bits: int = 32, with_before: bool = False) -> DataFrame:
+def _block_bits(commands: DataFrame, rows: int = BLOCK_ROWS) -> int:
+    """How many low bits of ``seq`` one block spans so that it holds about ``rows`` commands, whether seq is dense or sparse."""
+    low, high, n = commands.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+    return min(62, max(0, ((high - low) * rows // n).bit_length() - 1)) if n else 0
+
+
+def resolve(pending: DataFrame, snapshot: DataFrame, with_before: bool = False) -> DataFrame:
     """Mark every pending command ``_applied`` (bool) and add its segment ``_seg``.
 
     ``with_before`` also adds ``_before``: the key's seq just before the command,
     null when absent. Only callers that report it pay for it.
     """
+    block_bits = _block_bits(pending)
     uncond = (F.col("_valid") & F.col("if_seq").isNull()).cast("long")
     numbered = blocked_running(pending.withColumn("_u", uncond), ["key"], [F.col("seq")],
                                F.shiftright("seq", block_bits), position_col="_pos",

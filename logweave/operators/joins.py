@@ -12,8 +12,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, counted without reading past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows. Each task counts its own; no rows are gathered."""
+    return df.count() <= max_rows
 
 
 def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner",

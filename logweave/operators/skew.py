@@ -168,7 +168,7 @@ def skew_join(big: DataFrame, small: DataFrame, on: str, hot: Sequence,
     ``hot`` is a bounded list of hot keys. The small side's rows for those keys
     are broadcast to every task holding hot rows (after checking their count),
     so no task receives a whole hot key; the remaining keys take the usual
-    shuffle path. Inner and left joins only; the union equals the plain join.
+    shuffle path. Rows without a key match nothing and are not shuffled. Inner and left joins only; the union equals the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
@@ -176,8 +176,11 @@ def skew_join(big: DataFrame, small: DataFrame, on: str, hot: Sequence,
     cond = in_list(F.col(on), hot)
     small_hot = small.where(cond)
     hot_part = broadcast_join(big.where(cond), small_hot, on, how)
-    rest_part = big.where(~cond).join(small.where(~cond), on, how)
-    return hot_part.unionByName(rest_part)
+    keyed = F.col(on).isNotNull()
+    out = hot_part.unionByName(big.where(~cond & keyed).join(small.where(~cond & keyed), on, how))
+    if how == "inner":
+        return out
+    return out.unionByName(big.where(~keyed).join(F.broadcast(small.limit(0)), on, how))
 
 
 def isolated_aggregate(df: DataFrame, key: str, hot: Sequence, aggs: Sequence[Column]) -> DataFrame:

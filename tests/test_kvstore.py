@@ -47,3 +47,12 @@ def test_conditional_chains(spark):
     out = {r.seq: (r.actual, r.applied) for r in changelog.conditional_outcomes(snap, cmds).collect()}
     assert out == {11: (10, True), 12: (11, False), 13: (11, True), 14: (13, True), 15: (None, False),
                    17: (16, True), 18: (17, False), 19: (17, True)}
+
+
+def test_blocks_hold_as_many_commands_for_dense_and_sparse_numbers(spark):
+    from logweave.operators.changelog import _block_bits
+    for step in (1, 1000):
+        commands = spark.range(1 << 16).select((F.col("id") * step).alias("seq"))
+        blocks = commands.groupBy(F.shiftright("seq", _block_bits(commands, 4096))).count().collect()
+        assert 16 <= len(blocks) <= 33 and max(r["count"] for r in blocks) <= 4096
+    assert _block_bits(commands.limit(0)) == 0
