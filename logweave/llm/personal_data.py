@@ -36,9 +36,13 @@ FORMS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Words with three digits in a row or an at sign, and the numbers that follow directly.
-CANDIDATE = r"(?<!\S)(?=\S*(?:[0-9]{3}|@|[\[(]at[\])]))\S++(?:\x20(?=[(]?[0-9])\S++)*+"
-_WRAPPING = r"""["'(\[<{]*"""
+# A word with three digits in a row, five digits or an at sign, or a number that has five digits
+# together with the numbers after it; and the numbers that follow directly.
+_OPENING = r"""["'(\[<{+]*+"""
+CANDIDATE = (r"(?<!\S)(?=\S*(?:[0-9]{3}|@|[\[(]at[\])])|(?:[^\s0-9]*+[0-9]){5}"
+             rf"|(?={_OPENING}[0-9][0-9()/.-]*+\x20)(?:[^\s0-9]*+(?:\x20[(]?)?+[0-9]){{5}})\S++(?:\x20(?=[(]?[0-9])\S++)*+")
+# A bracket around the first digits of a longer number belongs to the number.
+_WRAPPING = r"""(?:["'\[<{]|[(](?![0-9]+[)][\x20-]?[0-9]))*"""
 _CLOSING = r"""[\])"'>}.,;:!?]+$"""
 
 

@@ -53,6 +53,15 @@ def test_words_before_known_numbers_find_others(spark):
     assert found[0] == "phone:15:30"
 
 
+def test_grouped_numbers_are_found_whole(spark):
+    numbers = ["06 12 34 56 78", "12-34-56-78", "(0)20 7946 0958", "(020) 7946 0958", "12 34 5", "555-0100-77"]
+    rows = [(i, f"tel: +1 555 010 {1000 + i}") for i in range(40)] + [(100 + i, f"tel: {n}, or write") for i, n in enumerate(numbers)]
+    rows += [(200, "tel: 12 34 or write"), (201, "tel: 1 2 or 3 4 5 6")]
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[100 + i] for i in range(len(numbers))] == [f"phone:5:{5 + len(n)}" for n in numbers]
+    assert found[200] == found[201] == ""
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = find_personal_data(odd_docs).collect()
     assert len(found) == odd_docs.count() and all(r.spans == "" and r.n_card == 0 for r in found)
