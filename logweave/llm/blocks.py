@@ -18,14 +18,16 @@ BREAKING = frozenset("""
     footer form frameset h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol optgroup option p pre
     search section select summary table tbody td tfoot th thead tr ul""".split())
 # Elements whose content is no text of the page.
-HIDDEN = "script|style|title|template|noscript|iframe|textarea|noframes|noembed|svg|math|object"
+HIDDEN = "script|style|title|template|noscript|iframe|textarea|noframes|noembed|svg"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_PEERS = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
                     "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+# An svg element can end at its own tag. A slash there means nothing for the other hidden elements.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\b[^>]*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?!svg\b{_ATTRIBUTES}(?<=/)>)({HIDDEN})\b{_ATTRIBUTES}>.*?(?:</\1\b[^>]*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMING = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 

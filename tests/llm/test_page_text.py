@@ -47,3 +47,12 @@ def test_blocks_of_broken_markup():
     blocks = text_blocks("<div class='sideBar top-2'>a <i>b</i><p>c<br>d<p>e</div></p>f &lt;g&gt; 1 < 2<!-- no --><td>h<td>i")
     assert [b.text for b in blocks] == ["a b", "c d", "e", "f <g> 1 < 2", "h", "i"]
     assert blocks[0].names == {"div", "side", "bar", "top"} and blocks[3].names == set()
+
+
+def test_drawings_end_at_their_own_tag_and_formulas_stay():
+    texts = lambda page: [b.text for b in text_blocks(page)]
+    assert texts('<article><svg class="i"/><p>The article.</p></article>') == ["The article."]
+    assert texts('<p>a<svg title="x>y"><text>no</text></svg>b<svg />c<p>d<svg><g/>no</svg>') == ["abc", "d"]
+    assert texts("<p>If <math><mi>x</mi><mo>=</mo><mn>2</mn></math> then<math/> stop.") == ["If x=2 then stop."]
+    assert texts("<object data=a.pdf><p>Read it here.</p><p>More.") == ["Read it here.", "More."]
+    assert texts("<p>a<script src=x />no</script>b") == ["ab"]
