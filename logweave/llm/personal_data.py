@@ -5,7 +5,7 @@ phone numbers. They are the seeds of a search for identifiers in other forms, su
 a phone number without its country code. The word before an identifier is the lexical
 pattern: a word like ``tel:`` that rarely introduces anything but identifiers is
 reliable. Patterns and the values they introduce form a graph. In every pass reliable
-patterns accept new values, and accepted values support further patterns.
+patterns accept new values, and accepted values support further patterns, until a pass adds nothing.
 
 A pattern's reliability counts every occurrence of its word in all texts, so ordinary
 words that happen to precede a number never qualify.
@@ -23,7 +23,6 @@ from logweave.sources.tables import load
 from logweave.staging import staged
 
 KINDS = ("email", "ip", "card", "phone")
-PASSES = 3
 LEAST_VALUES = 3
 RELIABLE = 0.6
 
@@ -106,8 +105,7 @@ def reliable_words(texts: DataFrame, seeds: DataFrame, candidates: DataFrame) ->
     usable = values.groupBy("before").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") >= LEAST_VALUES).select("before")
     words = texts.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("before")).groupBy("before").agg(F.count(F.lit(1)).alias("total"))
     totals = staged(words.join(usable, "before"), "pii-words")
-    reliable = None
-    for _ in range(PASSES):
+    while True:
         support = known.groupBy("before", "kind").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("values"))
         scored = (support.where(F.col("values") >= LEAST_VALUES).join(totals, "before")
                   .withColumn("reliability", F.least(F.lit(1.0), F.col("n") / F.col("total"))))
@@ -119,10 +117,10 @@ def reliable_words(texts: DataFrame, seeds: DataFrame, candidates: DataFrame) ->
                     .select("found", "best.kind"))
         grown = known.union(edges.join(accepted, "found").select("before", "kind", "found", "n"))
         grown = staged(grown.groupBy("before", "kind", "found").agg(F.max("n").alias("n")), "pii-known")
+        # The known values only grow, so this ends.
         if grown.count() == known.count():
-            break
+            return reliable
         known = grown
-    return reliable
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

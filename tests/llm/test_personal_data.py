@@ -62,6 +62,15 @@ def test_grouped_numbers_are_found_whole(spark):
     assert found[200] == found[201] == ""
 
 
+def test_long_chains_of_words_are_followed_to_the_end(spark):
+    rows = [f"word0 +1 555 010 {1000 + i}" for i in range(32)]
+    # Each word shares numbers with the next one, and fewer with the one after it.
+    rows += [f"word{w + after} 555-0{w}00-{i}" for w, n in enumerate([20, 13, 8, 5, 3]) for i in range(n) for after in (0, 1)]
+    rows += ["word5 555-0999-1"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.spans for r in found}[len(rows) - 1] == "phone:6:16"
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = find_personal_data(odd_docs).collect()
     assert len(found) == odd_docs.count() and all(r.spans == "" and r.n_card == 0 for r in found)
