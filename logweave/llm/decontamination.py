@@ -2,11 +2,15 @@
 
 An item of L words is compared with every run of L words of every document. Each
 run and each item gets a 64-bit SimHash of its words. Two fingerprints that differ
-in at most 15 bits agree on at least one of 16 blocks of four bits, so a join on
+in at most 31 bits agree on at least one of 32 blocks of two bits, so a join on
 (length, block number, block value) finds every pair within that distance. The pairs
 found are confirmed by their exact weighted similarity: shared five-word shingles
 over all, each counted as often as it occurs.
 
+The distance is wide because fingerprints only estimate similarity. Of 10,235 copies with
+a replaced beginning or end and a similarity of 0.75 to 0.80, none differed in more than
+23 bits, but 1.2% in more than 15. A word repeated many times moves a fingerprint further.
+
 Most of a text shares nothing with any item. A bit filter of fixed size holds the
 shingles of all items; runs that cannot reach the threshold because too few of their
 shingles are in it are not fingerprinted. The filter has no false negatives, so this
@@ -19,10 +23,12 @@ matches only a document that consists of just these words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.words import (SHINGLE_WORDS, hash_runs, mix, shingle_hashes, shingles_by_text, text_bytes,
@@ -31,7 +37,7 @@ from logweave.sources.tables import load
 from logweave.staging import staged
 
 SIMILARITY = 0.75
-BLOCKS = 16
+BLOCKS = 32
 RADIUS = BLOCKS - 1
 FILTER_BITS = 24
 
@@ -150,6 +156,13 @@ def _blocks(fingerprint: str):
                                for b in range(BLOCKS)]))
 
 
+def _first_shared(block: Column, differing: Column) -> Column:
+    """Whether ``block`` is the first on which two fingerprints agree, given the bits in which they differ."""
+    bits = 64 // BLOCKS
+    return reduce(and_, [(F.shiftright(block, bits) <= b) | (F.shiftrightunsigned(differing, b * bits).bitwiseAND((1 << bits) - 1) != 0)
+                         for b in range(BLOCKS)])
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where ``docs`` (doc_id, text) hold items of ``items`` (item_id, text); other columns are ignored.
 
@@ -175,7 +188,8 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     item_blocks = known.select("item_id", "length", F.col("fingerprint").alias("item_print"), _blocks("fingerprint").alias("block"))
     run_blocks = runs.select("row_key", "start", "length", "fingerprint", _blocks("fingerprint").alias("block"))
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS
+    differing = F.col("fingerprint").bitwiseXOR(F.col("item_print"))
+    near = (F.bit_count(differing) <= RADIUS) & _first_shared(F.col("block"), differing)
     pairs = (run_blocks.join(item_blocks, ["length", "block"]).where(near)
              .select("row_key", "start", "length", "item_id").distinct())
     texts = pairs.join(runs, ["row_key", "start", "length"]).join(known.select("item_id", "item_text"), "item_id")

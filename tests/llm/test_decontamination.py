@@ -50,6 +50,14 @@ def test_same_items_as_comparing_every_run(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == _plain(docs, items)
 
 
+def test_copies_with_another_end_are_found(spark):
+    rng = random.Random(4)
+    items = [(i, " ".join(f"w{rng.randrange(5000)}" for _ in range(46))) for i in range(60)]
+    docs = [(i, " ".join(text.split()[:40] + ["more"] * 6)) for i, text in items]
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == _plain(docs, items) == {(i, i) for i in range(60)}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "small boats waited for the evening wind while children"), (1, None), (None, ""), (2, "one")],
                                   "item_id long, text string")
