@@ -21,7 +21,7 @@ from logweave.streaming import flows
 
 
 def spool_ingest(args: argparse.Namespace) -> None:
-    """Ingest landed spool lines (Parquet) once per file path into an append-only events table."""
+    """Ingest landed spool lines (Parquet) once per file path into the events table, which :func:`flows.spool_table` reads."""
     spark = build_session("spool-ingest")
     reader = spark.readStream.schema(RAW_LINES)
     if args.archive:
@@ -30,7 +30,7 @@ def spool_ingest(args: argparse.Namespace) -> None:
     lines = reader.parquet(args.input)
     if args.source:
         lines = lines.where(F.col("source") == args.source)
-    flows.ingest_spool(lines, args.output, args.checkpoint)
+    flows.ingest_spool(lines, flows.spool_table(spark, args.output, args.table), args.checkpoint)
 
 
 def access_load(args: argparse.Namespace) -> None:
@@ -58,6 +58,7 @@ def parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--source", default="spool")
+    s.add_argument("--table", default=None, help="name of the events table in the catalog")
     s.add_argument("--archive", default=None, help="folder that receives finished landing files")
     s.set_defaults(run=spool_ingest)
     a = sub.add_parser("access-load", help=access_load.__doc__)

@@ -158,3 +158,21 @@ def _join_blocks_left(rows: DataFrame, blocks: DataFrame, on: Sequence[str]) ->
         eq = rows[c].eqNullSafe(blocks[f"_b_{c}"])
         cond = eq if cond is None else cond & eq
     return rows.join(blocks, cond, "left").drop(*[f"_b_{c}" for c in on])
+
+
+def ranged_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of a key, in ``order``, with blocks cut from the data.
+
+    Blocks are cut as in :func:`ranged_running`, so a key that holds a third of all rows is spread over
+    as many tasks. What the blocks before it end with is handed to a block that continues a key.
+    """
+    keys, order = list(keys), list(order)
+    dealt = staged(df.withColumn("_value", value).repartitionByRange(*keys, *order).withColumn("_blk", F.spark_partition_id()), "ranged")
+    earlier = Window.partitionBy("_blk", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    rows = dealt.withColumn(name, F.last("_value", ignorenulls=True).over(earlier)).drop("_value")
+    ends = dealt.groupBy("_blk", *keys).agg(F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order))).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    handed = ends.select("_blk", *keys, F.last("_end", ignorenulls=True).over(before).alias("_handed")).where("_handed is not null")
+    # Fewer rows than blocks, since an edge between two blocks cuts at most one key.
+    joined = _join_blocks_left(rows, F.broadcast(handed), ["_blk", *keys])
+    return joined.withColumn(name, F.coalesce(name, "_handed")).drop("_blk", "_handed")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.operators import changelog
+from logweave.operators import changelog, history
 from logweave.operators.tables import VersionedTable
 from logweave.session import checkpoint_root, work_dir
 from logweave.sources.tables import load
@@ -157,3 +157,20 @@ def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     table.write(merged_snapshot(snap, cmds), sort_by=["key"])
     table.restore(first)
     return table.read()
+
+
+KEY_VALUE_HISTORY_SQL = _replay_sql("TRUE") + """
+, writes AS (
+  SELECT key, cur_value AS value, seq, present AS put FROM state WHERE rn > 0 AND ok
+  UNION ALL SELECT key, cur_value, cur_seq, TRUE FROM state WHERE rn = 0 AND present)
+SELECT key, value, seq AS from_seq, until_seq
+FROM (SELECT *, lead(seq) OVER (PARTITION BY key ORDER BY seq) AS until_seq FROM writes) WHERE put
+"""
+
+
+def key_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value each key has held and the span of writes for which it was current, stored sorted by key."""
+    snap, cmds = _inputs(spark, data_dir)
+    table = VersionedTable(spark, work_dir(spark, "kv_history"))
+    table.write(history.value_history(snap, cmds), sort_by=["key", "from_seq"])
+    return table.read()

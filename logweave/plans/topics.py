@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,12 @@ from logweave.operators.search import query_terms
 from logweave.operators.tables import VersionedTable
 from logweave.session import work_dir
 from logweave.sources.tables import load, stream_table
-from logweave.streaming.runner import (FirstPerKey, batch_name, committed_batches, read_output, run_available,
-                                       run_tag, write_batch)
+from logweave.streaming.buckets import BucketedTable, one_per_key
+from logweave.streaming.drain import CappedDrain
+from logweave.streaming.runner import FirstPerKey, batch_name, read_output, run_available, run_tag, write_batch
+
+DELIVERED_COLUMNS = "group_id string, topic string, partition int, offset long, msg_id string"
+COMMIT_COLUMNS = "group_id string, topic string, partition int, next_offset long, committed_at timestamp"
 
 # msg_id of a stored record as DuckDB sees it: the string field of a valid JSON object.
 MSG_ID_SQL = """CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
@@ -121,14 +126,15 @@ def start_group(spark: SparkSession, data_dir: str, group: str, base: str):
     """
     commits = load(spark, data_dir, "consumer_commits")
     own = f"{base}/{group}/commits"
-    if committed_batches(spark, own):
-        commits = commits.unionByName(read_output(spark, own, ["group_id", "topic", "partition", "next_offset",
-                                                               "committed_at"]))
+    commits = commits.unionByName(read_output(spark, own, COMMIT_COLUMNS))
     records = _records(spark, data_dir, ["topic", "partition", "offset"])
     positions = topics.current_positions(commits.where(F.col("group_id") == group), records)
     ckpt = f"{base}/{group}/checkpoint"
     sink = GroupDelivery(group, positions, f"{base}/{group}/out", own, run_tag(ckpt))
-    stream = stream_table(spark, data_dir, "topic_records").select("topic", "partition", "offset", "value")
+    # The group's own topics and lowest offsets reach the scan, so what it has read long ago is skipped.
+    lowest = positions.groupBy("topic").agg(F.min("committed").alias("low")).collect()
+    unread = functools.reduce(lambda a, b: a | b, [(F.col("topic") == r.topic) & (F.col("offset") >= r.low) for r in lowest], F.lit(False))
+    stream = stream_table(spark, data_dir, "topic_records").select("topic", "partition", "offset", "value").where(unread)
     return stream.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt) \
         .trigger(availableNow=True).start()
 
@@ -146,25 +152,62 @@ def consume_group(spark: SparkSession, data_dir: str, group: str, base: str) ->
     return f"{base}/{group}/out"
 
 
+def _group_ids(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of all groups: small metadata from the commits table."""
+    return sorted(r.group_id for r in load(spark, data_dir, "consumer_commits", ["group_id"]).distinct().collect())
+
+
+def _union(parts: list[DataFrame], spark: SparkSession, columns: str) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, parts, spark.createDataFrame([], columns))
+
+
 def topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored record delivered to every subscribed group from its committed position.
 
-    One checkpointed stream per group; the group list is small metadata read
-    from the commits table.
+    One checkpointed stream per group. A group that has read everything delivers nothing.
     """
     base = work_dir(spark, "consumers")
-    groups = sorted(r.group_id for r in load(spark, data_dir, "consumer_commits", ["group_id"]).distinct().collect())
+    groups = _group_ids(spark, data_dir)
     await_all([start_group(spark, data_dir, g, base) for g in groups])
-    outs = [f"{base}/{g}/out" for g in groups]
-    if not outs:
-        return topics.consume(_records(spark, data_dir, ["topic", "partition", "offset", "value"]),
-                              _positions(spark, data_dir)).select(
-            "group_id", "topic", "partition", "offset", topics.message_id("value").alias("msg_id"))
-    parts = [read_output(spark, o, ["group_id", "topic", "partition", "offset", "msg_id"]) for o in outs]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union([read_output(spark, f"{base}/{g}/out", DELIVERED_COLUMNS) for g in groups], spark, DELIVERED_COLUMNS)
+
+
+CONSUMER_GROUP_STREAM_SQL = POSITIONS_SQL + """
+SELECT p.group_id, p.topic, p."partition", p.committed AS start_offset, count(r."offset") AS delivered,
+       coalesce(max(r."offset") + 1, p.committed) AS next_offset
+FROM pos p LEFT JOIN topic_records r ON r.topic = p.topic AND r."partition" = p."partition" AND r."offset" >= p.committed
+GROUP BY p.group_id, p.topic, p."partition", p.committed
+"""
+
+
+def group_progress(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    """Where each group started, what it received since and the offset it committed last, from the outputs under ``base``."""
+    groups = _group_ids(spark, data_dir)
+    delivered = _union([read_output(spark, f"{base}/{g}/out", DELIVERED_COLUMNS) for g in groups], spark, DELIVERED_COLUMNS)
+    commits = _union([read_output(spark, f"{base}/{g}/commits", COMMIT_COLUMNS) for g in groups], spark, COMMIT_COLUMNS)
+    keys = ["group_id", "topic", "partition"]
+    counts = delivered.groupBy(*keys).agg(F.count(F.lit(1)).alias("delivered"))
+    last = commits.groupBy(*keys).agg(F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("next_offset"))
+    return (_positions(spark, data_dir).join(counts, keys, "left").join(last, keys, "left")
+            .select(*keys, F.col("committed").alias("start_offset"), F.coalesce("delivered", F.lit(0)).alias("delivered"),
+                    F.coalesce("next_offset", "committed").alias("next_offset")))
+
+
+def consumer_group_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every consumer group as its own restartable stream: start, records received and next offset per partition."""
+    base = work_dir(spark, "consumer-groups")
+    await_all([start_group(spark, data_dir, g, base) for g in _group_ids(spark, data_dir)])
+    return group_progress(spark, data_dir, base)
+
+
+RATE_LIMITED_TOPIC_DRAIN_CAP = 10_000
+
+
+def rate_limited_topic_drain(spark: SparkSession, data_dir: str, cap: int = RATE_LIMITED_TOPIC_DRAIN_CAP) -> DataFrame:
+    """All topics copied to a store in micro-batches of at most ``cap`` records."""
+    drain = CappedDrain(_records(spark, data_dir), work_dir(spark, "topic-drain"), cap)
+    drain.run()
+    return drain.stored().select("topic", "partition", "offset", "key", "value", "timestamp", "batch")
 
 
 CONSUMER_LAG_SQL = POSITIONS_SQL + """
@@ -210,25 +253,20 @@ UNION ALL SELECT msg_id, topic, "partition", "offset", "timestamp" FROM m WHERE
 COPY_ORDER = ["timestamp", "topic", "partition", "offset"]
 
 
-def dedup_messages(records: DataFrame) -> DataFrame:
-    """Earliest stored copy per message id; records without an id are all kept."""
-    with_id = records.select(topics.message_id("value").alias("msg_id"), "topic", "partition", "offset",
-                             "timestamp")
-    out = topics.first_copies(with_id, "msg_id", COPY_ORDER, [])
-    return out.select("msg_id", "topic", "partition", "offset", "timestamp")
-
-
-def deduplicate(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Store each message id of a topic stream once and return the earliest copies.
+def deduplicate(stream: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Store each message id of a topic stream once, by its earliest copy; records without an id are all kept.
 
-    The written table is the checkpointed set of seen message ids: a copy
-    arriving in any later micro-batch, or after a restart, is dropped unless it is
+    A copy that arrives in any later micro-batch, or after a restart, is dropped unless it is
     earlier than the stored one, which it then replaces.
     """
-    sink = FirstPerKey(table, ["msg_id"], dedup_messages, run_tag(checkpoint), COPY_ORDER)
-    run_available(stream.writeStream.foreachBatch(sink), checkpoint)
-    stored = read_output(stream.sparkSession, table, "msg_id string, topic string, partition int, offset long, timestamp timestamp")
-    return topics.first_copies(stored, "msg_id", COPY_ORDER, []).select(*stored.columns)
+    keys = ["msg_id", "place"]
+    columns = "msg_id string, place string, topic string, partition int, offset long, timestamp timestamp"
+    table = BucketedTable(stream.sparkSession, root, columns, keys, one_per_key(keys, COPY_ORDER))
+    # Records without an id differ by their place in the topic.
+    place = F.when(F.col("msg_id").isNull(), F.concat_ws("/", "topic", "partition", "offset"))
+    messages = stream.withColumn("msg_id", topics.message_id("value")).withColumn("place", place)
+    run_available(messages.writeStream.foreachBatch(table.sink()), checkpoint)
+    return table.read().drop("place")
 
 
 def message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +325,9 @@ FROM k WHERE list_contains(regexp_extract_all(lower(line), '[\\p{{L}}\\p{{N}}]+'
 """
 
 
+MESSAGE_COLUMNS = "msg_id string, timestamp timestamp, partition int, offset long, line string"
+
+
 def log_messages(records: DataFrame, topic: str = "app-logs") -> DataFrame:
     """Log messages of a topic with a string msg_id and line, redelivered copies dropped."""
     v = parse_json_text(F.col("value"))
@@ -313,7 +354,7 @@ class MessageIndexer:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         name = self.messages(batch, batch_id)
         spark = batch.sparkSession
-        new = spark.read.parquet(f"{self.base}/messages").where(F.col("batch") == name)
+        new = read_output(spark, f"{self.base}/messages", f"{MESSAGE_COLUMNS}, batch string").where(F.col("batch") == name)
         write_batch(message_postings(new).sortWithinPartitions("term"), f"{self.base}/postings", name)
 
 
@@ -325,7 +366,7 @@ def topic_log_search(spark: SparkSession, data_dir: str, keyword: str = "checkou
         "topic", "partition", "offset", "value", "timestamp")
     run_available(stream.writeStream.foreachBatch(MessageIndexer(base, run_tag(ckpt))), ckpt)
     terms = query_terms(spark, keyword)
-    index = spark.read.parquet(f"{base}/postings")
+    index = read_output(spark, f"{base}/postings", "term string, msg_id string, partition int, offset long, tf int")
     return index.where(F.col("term").isin(terms)).select("msg_id", "partition", "offset", "tf")
 
 

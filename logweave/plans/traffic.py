@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hmac
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from logweave.operators.udfs import combine_udaf
 from logweave.operators.windows import blocked_last_before
+from logweave.plans.diagnosis import DELIMITED_SQL
 from logweave.session import work_dir
+from logweave.sources.parsers import delimited_fields
 from logweave.sources.tables import load
 from logweave.staging import staged
 
@@ -20,6 +22,11 @@ IDLE_MINUTES = 30
 # Bounds of neighbouring latency buckets differ by this factor, which keeps a percentile within 0.5%.
 BUCKET_GROWTH = 1.01
 SHARES = (50, 95, 99)
+# The bucket of infinite latencies; the largest finite one has a number below 100,000.
+INFINITE = 1 << 20
+# Summaries of users keep up to 2^14 hashed ids, which estimates a count within 1% as a rule and is exact below that.
+USER_SUMMARY_BITS = 14
+RETURN_DAYS = 6
 
 
 USER_SESSIONS_SQL = """
@@ -64,7 +71,7 @@ def _percentiles(buckets: dict[int | None, int]) -> list[float]:
     for bucket in sorted(buckets, key=lambda b: -math.inf if b is None else b):
         seen += buckets[bucket]
         while len(out) < len(ranks) and seen >= ranks[len(out)]:
-            out.append(0.0 if bucket is None else 2 * BUCKET_GROWTH ** bucket / (1 + BUCKET_GROWTH))
+            out.append(0.0 if bucket is None else math.inf if bucket == INFINITE else 2 * BUCKET_GROWTH ** bucket / (1 + BUCKET_GROWTH))
     return out
 
 
@@ -84,7 +91,7 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     access = load(spark, data_dir, "access_log", ["req_id", "ts", "host", "latency_ms"]).dropDuplicates(["req_id"])
     x = F.col("latency_ms")
     usable = access.where(x.isNotNull() & ~F.isnan(x) & (x >= 0))
-    bucket = F.when(x > 0, F.ceil(F.log(x) / math.log(BUCKET_GROWTH)))
+    bucket = F.when(x == math.inf, INFINITE).when(x > 0, F.ceil(F.log(x) / math.log(BUCKET_GROWTH)))
     counts = (usable.groupBy("host", F.to_date("ts").alias("day"), bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
               .select("host", "day", F.struct("bucket", "n").alias("item")))
     merged = combine_udaf(counts, ["host", "day"], "item", lambda item: _add_bucket({}, item), _add_bucket, _add_state,
@@ -142,3 +149,70 @@ def partition_layout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     spread = F.pmod(F.xxhash64("req_id"), F.lit(8))
     access.repartition("day", spread).write.partitionBy("day").parquet(path)
     return partition_layout(spark, path, "day")
+
+
+def user_summaries(requests: DataFrame) -> DataFrame:
+    """One mergeable summary of the users of every host and day (host, day, users), built from partial ones."""
+    known = requests.where("user_id is not null")
+    return known.groupBy("host", F.to_date("ts").alias("day")).agg(F.theta_sketch_agg("user_id", USER_SUMMARY_BITS).alias("users"))
+
+
+def returning_users(summaries: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
+    """Users per host and day, with the days before it, and those that were there before, from ``summaries`` alone."""
+    later = summaries.select("host", F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days))).alias("day"), "users")
+    before = later.groupBy("host", "day").agg(F.theta_union_agg("users", USER_SUMMARY_BITS).alias("before"))
+    both = summaries.join(before, ["host", "day"], "left")
+    users = F.theta_sketch_estimate("users")
+    return both.select("host", "day", users.alias("users"),
+                       F.coalesce(F.theta_sketch_estimate(F.theta_union("users", "before", USER_SUMMARY_BITS)), users).alias("users_7d"),
+                       F.coalesce(F.theta_sketch_estimate(F.theta_intersection("users", "before")), F.lit(0)).alias("returning"))
+
+
+def unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct and returning users per host, by day and over seven days, from stored summaries."""
+    path = work_dir(spark, "user-summaries")
+    user_summaries(load(spark, data_dir, "access_log", ["ts", "host", "user_id"])).write.parquet(path)
+    return returning_users(spark.read.schema("host string, day date, users binary").parquet(path))
+
+
+PURCHASE_FUNNEL_SQL = f"""
+WITH {DELIMITED_SQL},
+e AS (SELECT user_id, event, event_time FROM delimited WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+s1 AS (SELECT user_id, min(event_time) AS t FROM e WHERE event = 'view' GROUP BY 1),
+s2 AS (SELECT e.user_id, min(event_time) AS t FROM e JOIN s1 USING (user_id) WHERE event = 'add_cart' AND event_time > s1.t GROUP BY 1),
+s3 AS (SELECT e.user_id, min(event_time) AS t FROM e JOIN s2 USING (user_id) WHERE event = 'checkout' AND event_time > s2.t GROUP BY 1),
+s4 AS (SELECT e.user_id, min(event_time) AS t FROM e JOIN s3 USING (user_id) WHERE event = 'pay' AND event_time > s3.t GROUP BY 1),
+d AS (SELECT CAST(s1.t AS DATE) AS day, count(*) AS a, count(s2.t) AS b, count(s3.t) AS c, count(s4.t) AS d
+      FROM s1 LEFT JOIN s2 USING (user_id) LEFT JOIN s3 USING (user_id) LEFT JOIN s4 USING (user_id) GROUP BY 1)
+SELECT day, 1 AS step, 'view' AS event, a AS users FROM d UNION ALL SELECT day, 2, 'add_cart', b FROM d
+UNION ALL SELECT day, 3, 'checkout', c FROM d UNION ALL SELECT day, 4, 'pay', d FROM d
+"""
+
+
+def funnel(events: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Users of ``events`` (user_id, event, event_time) that reach each step later than the one before, by the day of their first step.
+
+    Every event is joined with the one time at which its user reached the step before, and the first later one is found by a minimum
+    that is taken in part before rows are shuffled. Spark splits the rows of a very active user in the join.
+    """
+    days, reached = [], None
+    for step in steps:
+        own = events.where(F.col("event") == step).select("user_id", "event_time")
+        if reached is not None:
+            own = own.join(reached, "user_id").where("event_time > at")
+        first = F.min("event_time").alias("at")
+        reached = own.groupBy("user_id").agg(first, F.to_date(first).alias("day")) if reached is None else own.groupBy("user_id", "day").agg(first)
+        reached = staged(reached, "funnel")
+        days.append(reached.groupBy("day").agg(F.count(F.lit(1)).alias("users")))
+    first, out = days[0].select("day"), None
+    for number, (step, users) in enumerate(zip(steps, days), 1):
+        rows = first.join(users, "day", "left").select("day", F.lit(number).alias("step"), F.lit(step).alias("event"), F.coalesce("users", F.lit(0)).alias("users"))
+        out = rows if out is None else out.union(rows)
+    return out
+
+
+def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users get from viewing to paying, step by step, from the events in application logs."""
+    raw = load(spark, data_dir, "raw_lines", ["value", "source"]).where(F.col("source").isin("spool", "tail", "syslog"))
+    events = raw.select(delimited_fields("value").alias("r")).select("r.user_id", "r.event", "r.event_time")
+    return funnel(events.where("user_id is not null and event_time is not null"), ["view", "add_cart", "checkout", "pay"])

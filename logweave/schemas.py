@@ -112,6 +112,13 @@ FILE_MANIFEST = T.StructType([
     T.StructField("recorded_at", T.TimestampType()),
 ])
 
+SERVICE_LOG = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("value", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+])
+
 # Canonical line/blob event: open headers, opaque body, event or ingest time.
 EVENT = T.StructType([
     T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
@@ -132,4 +139,5 @@ BY_NAME = {
     "user_profiles": USER_PROFILES,
     "landed_files": LANDED_FILES,
     "file_manifest": FILE_MANIFEST,
+    "service_log": SERVICE_LOG,
 }

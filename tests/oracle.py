@@ -11,7 +11,7 @@ import pandas as pd
 TABLES = [
     "access_log", "raw_lines", "topic_records", "sent_messages", "consumer_commits",
     "kv_snapshot", "kv_commands", "sale_stock", "sale_requests", "user_profiles",
-    "landed_files", "file_manifest", "events", "documents", "orders", "lineitem", "customer", "nation",
+    "landed_files", "file_manifest", "service_log", "events", "documents", "orders", "lineitem", "customer", "nation",
 ]
 
 
