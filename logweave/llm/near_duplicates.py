@@ -126,13 +126,19 @@ def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
 
-def _sharing_rare_shingles(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """(a, b, root_a, root_b): every pair of ``texts`` (set_id, text) from two components that can reach the threshold.
+def _likely(x: Column, y: Column) -> Column:
+    """Whether two signatures leave it open that the sets are similar."""
+    return estimated_similarity(x, y) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN
+
+
+def _sharing_rare_shingles(texts: DataFrame, roots: DataFrame, bits: DataFrame) -> DataFrame:
+    """(a, b, root_a, root_b, estimate): every pair of ``texts`` (set_id, text) from two components that can reach the threshold.
 
     With all shingles in one order, rare ones first, two similar sets share a shingle
     among the first few of each; how many follows from their sizes, and so does how
     many may come before it. Edited copies that are too far apart differ in more rare
-    shingles than that, so a large group of them gives few pairs.
+    shingles than that, so a large group of them gives few pairs, and of these the
+    signatures rule out more before a pair is formed.
     """
     least = SIMILAR_PERCENT / 100
     listed = staged(texts.mapInArrow(_list_shingles, "set_id long, shingles array<long>").join(roots, "set_id"), "dedup-shingles")
@@ -140,15 +146,18 @@ def _sharing_rare_shingles(texts: DataFrame, roots: DataFrame) -> DataFrame:
     counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"))
     order = Window.partitionBy("set_id").orderBy("held", "shingle")
     ranked = rows.join(counts, "shingle").withColumn("at", F.row_number().over(order)).where("held > 1")
-    first = staged(ranked.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * least) + 1).drop("held"), "dedup-rare")
-    larger = first.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("set_id", "root", "n", "at")])
+    first = ranked.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * least) + 1).drop("held")
+    first = staged(first.join(bits, "set_id"), "dedup-rare")
+    fields = ("set_id", "root", "n", "at", "bits")
+    larger = first.select("shingle", *[F.col(c).alias(f"{c}_a") for c in fields])
     smaller = (first.where(F.col("at") <= F.col("n") - F.ceil(F.col("n") * (2 * least / (1 + least)) - 1e-9) + 1)
-               .select(F.col("shingle").alias("same"), *[F.col(c).alias(f"{c}_b") for c in ("set_id", "root", "n", "at")]))
+               .select(F.col("shingle").alias("same"), *[F.col(c).alias(f"{c}_b") for c in fields]))
     possible = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) + 1
     enough = ((F.col("root_a") != F.col("root_b")) & (F.col("n_b") <= F.col("n_a")) & (F.col("n_b") >= F.col("n_a") * least)
-              & (possible >= (F.col("n_a") + F.col("n_b")) * (least / (1 + least)) - 1e-9))
+              & (possible >= (F.col("n_a") + F.col("n_b")) * (least / (1 + least)) - 1e-9) & _likely(F.col("bits_a"), F.col("bits_b")))
     return (larger.join(smaller, (F.col("shingle") == F.col("same")) & enough)
-            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "root_a", "root_b").distinct())
+            .select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"), "root_a", "root_b",
+                    estimated_similarity(F.col("bits_a"), F.col("bits_b")).alias("estimate")).distinct())
 
 
 def _texts_of(nodes: DataFrame, docs: DataFrame, signed: DataFrame) -> DataFrame:
@@ -172,6 +181,13 @@ def _merged(roots: DataFrame, links: DataFrame) -> DataFrame:
                   .select("set_id", F.coalesce("_new", "root").alias("root")), "dedup-roots")
 
 
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets are in different components, with these."""
+    both = (pairs.join(roots.select(F.col("set_id").alias("a"), F.col("root").alias("root_a")), "a")
+            .join(roots.select(F.col("set_id").alias("b"), F.col("root").alias("root_b")), "b"))
+    return both.where("root_a <> root_b").select("a", "b", "root_a", "root_b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group the rows of ``docs`` (doc_id long, text string; other columns are ignored).
 
@@ -194,24 +210,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = staged(members.join(hubs, "band").select("band", "hub", "set_id").distinct(), "dedup-shared")
     bits = staged(sets.join(shared.select("set_id").distinct(), "set_id").select("set_id", "bits")
                   .dropDuplicates(["set_id"]), "dedup-bits")
-    likely = estimated_similarity(F.col("x"), F.col("y")) >= SIMILAR_PERCENT / 100 - ESTIMATE_MARGIN
-    side_a = bits.select(F.col("set_id").alias("a"), F.col("bits").alias("x"))
-    side_b = bits.select(F.col("set_id").alias("b"), F.col("bits").alias("y"))
-    near = shared.where("hub <> set_id").select(F.col("hub").alias("a"), F.col("set_id").alias("b")).distinct()
-    compared = staged(near.join(side_a, "a").join(side_b, "b").where(likely)
-                      .select("a", "b", F.col("a").alias("root_a"), F.col("b").alias("root_b")), "dedup-pairs")
+    # Signatures stay with the members of a bucket, so a pair is only formed once its estimate is high enough.
+    shared = staged(shared.join(bits, "set_id"), "dedup-members")
+    hub_bits = bits.select(F.col("set_id").alias("hub"), F.col("bits").alias("hub_bits"))
+    compared = staged(shared.join(hub_bits, "hub").where((F.col("hub") != F.col("set_id")) & _likely(F.col("bits"), F.col("hub_bits")))
+                      .select(F.col("hub").alias("a"), F.col("set_id").alias("b"), F.col("hub").alias("root_a"), F.col("set_id").alias("root_b"))
+                      .distinct(), "dedup-pairs")
     alone = shared.select("set_id", F.col("set_id").alias("root")).distinct()
     roots = _merged(alone, _confirmed(compared, docs, signed))
 
     for turn in range(HUB_TURNS):
-        placed = shared.select("band", "set_id").join(roots, "set_id")
-        hub = F.min_by(F.struct("set_id", "root"), F.xxhash64("set_id", "band", F.lit(turn))).alias("hub")
+        placed = shared.select("band", "set_id", "bits").join(roots, "set_id")
+        hub = F.min_by(F.struct("set_id", "root", "bits"), F.xxhash64("set_id", "band", F.lit(turn))).alias("hub")
         hubs = placed.groupBy("band").agg(hub, (F.min("root") < F.max("root")).alias("mixed")).where("mixed")
-        met = (placed.join(hubs.select("band", "hub"), "band").where("root <> hub.root")
-               .select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"), F.col("root").alias("root_a"),
-                       F.col("hub.root").alias("root_b")).distinct())
-        closest = F.max_by(F.struct("b", "root_a", "root_b"), estimated_similarity(F.col("x"), F.col("y"))).alias("hub")
-        pairs = staged(met.join(side_a, "a").join(side_b, "b").where(likely).groupBy("a").agg(closest).select("a", "hub.*"), "dedup-pairs")
+        near = (F.col("root") != F.col("hub.root")) & _likely(F.col("bits"), F.col("hub.bits"))
+        closest = F.max_by(F.struct(F.col("hub.set_id").alias("b"), F.col("root").alias("root_a"), F.col("hub.root").alias("root_b")),
+                           estimated_similarity(F.col("bits"), F.col("hub.bits"))).alias("pair")
+        pairs = staged(placed.join(hubs.select("band", "hub"), "band").where(near).groupBy(F.col("set_id").alias("a")).agg(closest)
+                       .select("a", "pair.*"), "dedup-pairs")
         if pairs.isEmpty():
             break
         roots = _merged(roots, _confirmed(pairs, docs, signed))
@@ -220,8 +236,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     mixed = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
     apart = staged(placed.join(mixed, "band").select("set_id", "root").distinct(), "dedup-apart")
     if not apart.isEmpty():
-        pairs = _sharing_rare_shingles(_texts_of(apart.select("set_id"), docs, signed), apart)
-        pairs = staged(pairs.join(side_a, "a").join(side_b, "b").where(likely).select("a", "b", "root_a", "root_b"), "dedup-pairs")
+        pairs = staged(_sharing_rare_shingles(_texts_of(apart.select("set_id"), docs, signed), apart, bits), "dedup-pairs")
+        # One link joins two components, so the closest pair of each two is tried first. What is still apart then is compared in full.
+        closest = pairs.groupBy("root_a", "root_b").agg(F.max_by(F.struct("a", "b"), "estimate").alias("pair"))
+        roots = _merged(roots, _confirmed(closest.select("pair.a", "pair.b", "root_a", "root_b"), docs, signed))
+        pairs = staged(_apart(pairs.select("a", "b"), roots), "dedup-pairs")
         roots = _merged(roots, _confirmed(pairs, docs, signed))
 
     placed = (signed.select("doc_id", "row_key", "n_shingles", "set_id")

@@ -48,6 +48,20 @@ def test_chain_of_copies_is_one_group(spark):
     assert {r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
 
 
+def test_large_group_of_copies_near_the_threshold(spark):
+    """400 copies of one text, each with a few words replaced, so that most pairs lie between 65% and 85%."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(200)]
+    rows = []
+    for doc_id in range(400):
+        copy = words[:]
+        for at in rng.sample(range(200), rng.choice([2, 3, 3, 4, 4])):
+            copy[at] = f"x{rng.randrange(10 ** 6)}"
+        rows.append((doc_id, " ".join(copy)))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == _components(rows)
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
