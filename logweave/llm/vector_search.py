@@ -7,7 +7,8 @@ bitmaps of the score. The best rows are then chosen from the most significant
 score bitmap downward, and rows that tie at the boundary are settled by id. Scores
 are exact integers, so nothing is missed.
 
-Queries meet the index in blocks: each group of queries is sent once to every block.
+Queries come to the index: every block stays in one task, which answers group after group of
+queries. Only a small index is copied, so that all tasks have work.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from logweave.staging import staged
 SCALE = 256
 BLOCK_ROWS = 16384
 GROUP_QUERIES = 256
-LARGEST = float(1 << 24)
+#: Blocks and their copies together are at least so many.
+LEAST_CELLS = 64
 
 _FOUND = "query_id long, query_key long, vec_id long, score long"
 
@@ -121,7 +123,8 @@ def _search_block(ids: np.ndarray, lowest: np.ndarray, slices: np.ndarray, query
     full = np.zeros(words * 64, np.uint8)
     full[:len(ids)] = 1
     full = np.packbits(full).view(np.uint64)
-    ceiling = (1 << bits) - 1
+    # 64-bit sums wrap around, which leaves every score right that fits in 64 bits; the others are found by a second sum in floats.
+    ceiling = np.array([(1 << bits) - 1], np.uint64)
     for i, query in enumerate(queries[:, :width] if queries.shape[1] >= width else
                               np.pad(queries, ((0, 0), (0, width - queries.shape[1])))):
         size, negative = np.abs(query), query < 0
@@ -136,32 +139,41 @@ def _search_block(ids: np.ndarray, lowest: np.ndarray, slices: np.ndarray, query
         own = np.zeros(words * 64, np.uint8)
         own[np.searchsorted(ids, query_ids[i], "left"):np.searchsorted(ids, query_ids[i], "right")] = 1
         rows = best_rows(score, full & ~np.packbits(own).view(np.uint64), k)
-        base = int((query * lowest).sum()) - ceiling * int(size[negative].sum())
-        worth = np.zeros(len(rows), np.int64)
+        lost = size[negative].astype(np.uint64).sum(keepdims=True)
+        worth = np.zeros(len(rows), np.uint64) + (query * lowest).sum(keepdims=True).view(np.uint64) - ceiling * lost
+        about = np.zeros(len(rows)) + (query.astype(float) * lowest).sum() - ceiling.astype(float) * lost
         for w, plane in enumerate(score):
             if plane is not None:
-                worth += ((plane.view(np.uint8)[rows >> 3] >> (7 - (rows & 7)).astype(np.uint8)) & 1).astype(np.int64) << w
-        yield i, ids[rows], worth + base
+                held = (plane.view(np.uint8)[rows >> 3] >> (7 - (rows & 7)).astype(np.uint8)) & 1
+                worth += held.astype(np.uint64) << np.uint64(w) if w < 64 else np.uint64(0)
+                about += np.ldexp(held.astype(float), w)
+        if (np.abs(about) >= 2.0 ** 63).any():
+            raise OverflowError(f"a score of query {query_ids[i]} does not fit in 64 bits")
+        yield i, ids[rows], worth.view(np.int64)
 
 
 def _searcher(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come in order: a block of the index, then the groups of queries that it answers."""
         for batch in batches:
-            for cell in batch.to_pylist():
-                ids, lowest = np.frombuffer(cell["ids"], np.int64), np.frombuffer(cell["lowest"], np.int64)
-                slices = np.frombuffer(cell["slices"], np.uint64).reshape(cell["bits"], len(lowest), -(-len(ids) // 64))
-                query_ids, keys = (np.array(cell[c], np.int64) for c in ("query_ids", "query_keys"))
-                width = max(map(len, cell["vecs"]))
-                queries = np.array([v + [0] * (width - len(v)) for v in cell["vecs"]], np.int64).reshape(len(keys), width)
-                for i, found, scores in _search_block(ids, lowest, slices, query_ids, queries, k):
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["ids"] is not None:
+                    ids, lowest = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["lowest"], np.int64)
+                    slices = np.frombuffer(row["slices"], np.uint64).reshape(row["bits"], len(lowest), -(-len(ids) // 64))
+                    continue
+                query_ids, keys = (np.array(row[c], np.int64) for c in ("query_ids", "query_keys"))
+                width = max(map(len, row["vecs"]))
+                queries = np.array([v + [0] * (width - len(v)) for v in row["vecs"]], np.int64).reshape(len(keys), width)
+                for q, found, scores in _search_block(ids, lowest, slices, query_ids, queries, k):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found), query_ids[i])), pa.array(np.full(len(found), keys[i])),
+                        [pa.array(np.full(len(found), query_ids[q])), pa.array(np.full(len(found), keys[q])),
                          pa.array(found), pa.array(scores)], ["query_id", "query_key", "vec_id", "score"])
     return search
 
 
 def integer_vectors(vectors: DataFrame, column: str) -> DataFrame:
-    """vec_id and ``vec``: floor(256 x) for every component, limited to 2**24 in size.
+    """vec_id and ``vec``: floor(256 x) for every component.
 
     Rows without an id and vectors that are null or hold a null, infinite or
     undefined component are left out.
@@ -169,8 +181,7 @@ def integer_vectors(vectors: DataFrame, column: str) -> DataFrame:
     x = F.col(column)
     sound = F.col("vec_id").isNotNull() & x.isNotNull() & F.forall(
         x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
-    scaled = F.transform(x, lambda v: F.greatest(F.lit(-LARGEST), F.least(
-        F.lit(LARGEST), F.floor(v.cast("double") * SCALE).cast("double"))).cast("long"))
+    scaled = F.transform(x, lambda v: F.floor(v.cast("double") * SCALE))
     return vectors.where(sound).select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("vec"))
 
 
@@ -189,13 +200,16 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         _index, "block long, ids binary, lowest binary, bits long, slices binary"), "bit-index")
     asked = queries.select(F.col("vec_id").alias("query_id"), F.xxhash64("vec").alias("query_key"), "vec").distinct()
     groups = max(1, -(-asked.count() // GROUP_QUERIES))
+    copies = -(-LEAST_CELLS // blocks)
     grouped = (asked.groupBy(F.pmod(F.xxhash64("query_id", "query_key"), F.lit(groups)).alias("group"))
                .agg(F.collect_list(F.struct("query_id", "query_key", "vec")).alias("q"))
-               .select("group", F.col("q.query_id").alias("query_ids"), F.col("q.query_key").alias("query_keys"),
-                       F.col("q.vec").alias("vecs"))
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    cells = grouped.join(index, "block")
-    found = cells.drop("block", "group").repartition(min(blocks * groups, 4096)).mapInArrow(_searcher(k), _FOUND)
+               .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block"), (F.col("group") % copies).cast("int").alias("copy"),
+                       F.col("q.query_id").alias("query_ids"), F.col("q.query_key").alias("query_keys"), F.col("q.vec").alias("vecs")))
+    copied = index.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    both = copied.unionByName(grouped.join(index.select("block"), "block", "left_semi"), allowMissingColumns=True)
+    cells = (both.repartitionById(blocks * copies, (F.col("block") * copies + F.col("copy")).cast("int"))
+             .sortWithinPartitions("block", "copy", F.col("ids").isNull()))
+    found = cells.drop("block", "copy").mapInArrow(_searcher(k), _FOUND)
     best = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score", "query_key"))

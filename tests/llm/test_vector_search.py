@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from logweave.llm.vector_search import add_bitmaps, best_rows, integer_vectors, top_k
 
@@ -38,6 +39,19 @@ def test_few_rows_and_empty_tables(spark):
     assert top_k(rows.where("vec_id = 0"), rows.where("vec_id = 0"), 5).count() == 0
 
 
+def test_large_components_are_exact(spark):
+    """Components far above the usual ones, up to scores that just fit in 64 bits, and one that does not."""
+    values = [[70_000.5, -1.25], [-3e6, 2e6], [5e6, 5e6], [1e7, -7.0], [0.5, 0.25], [-70_000.5, 66_000.0]]
+    schema = "vec_id long, embedding array<double>"
+    vectors = integer_vectors(spark.createDataFrame(list(enumerate(values)), schema), "embedding")
+    whole = [[math.floor(256 * x) for x in v] for v in values]
+    found = {(r.query_id, r.vec_id): r.score for r in top_k(vectors, vectors, 5).collect()}
+    assert found == {(i, j): sum(a * b for a, b in zip(whole[i], whole[j])) for i in range(6) for j in range(6) if i != j}
+    huge = integer_vectors(spark.createDataFrame([(0, [1e9]), (1, [1e9])], schema), "embedding")
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        top_k(huge, huge, 1).collect()
+
+
 def test_bitmap_sums_and_choice():
     values = np.random.default_rng(2).integers(0, 2, (9, 64), np.uint8)
     planes = add_bitmaps({0: np.packbits(values, axis=1).view(np.uint64)})
