@@ -6,8 +6,8 @@ unknown word falls back to its runs of five characters; if none is known, to tho
 of four, and so on. The votes of a text's words are summed.
 
 The model is fitted on at most ``SAMPLE_DOCS`` documents of every language and keeps
-the ``MOST_WORDS`` most frequent words and as many runs of each length, which bounds
-what is sent to the tasks. Texts are always read whole.
+the ``MOST_WORDS`` most frequent words of every language and as many runs of each length,
+which bounds what is sent to the tasks. Texts are always read whole.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logweave.llm.letters import gram_hashes, letter_words, whole_word_hashes
+from logweave.operators.joins import broadcast_join
 from logweave.sources.tables import load
 from logweave.staging import staged
 
@@ -68,16 +70,19 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, most_words: int = M
     usable = labelled.where("lang is not null and text is not null")
     shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), sample_docs / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000)) / 1_000_000
-    sample = usable.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
+    # Texts stay where they are read: one row per language goes to them.
+    sample = broadcast_join(usable, shares, "lang").where(draw < F.col("share")).select("lang", "text")
     counts = sample.mapInArrow(_count, "lang string, n int, hash long, count long")
     counts = staged(counts.groupBy("lang", "n", "hash").agg(F.sum("count").alias("count")), "language-counts")
     languages = sorted(r[0] for r in counts.select("lang").distinct().collect())
-    by_hash = staged(counts.groupBy("n", "hash").agg(F.sum("count").alias("total"), *[
+    most = Window.partitionBy("n", "lang").orderBy(F.desc("count"), "hash")
+    frequent = counts.withColumn("place", F.row_number().over(most)).where(F.col("place") <= most_words).select("n", "hash").distinct()
+    by_hash = staged(counts.join(frequent, ["n", "hash"], "left_semi").groupBy("n", "hash").agg(F.sum("count").alias("total"), *[
         F.coalesce(F.sum(F.when(F.col("lang") == lang, F.col("count"))), F.lit(0)).alias(f"in_{i}")
         for i, lang in enumerate(languages)]), "language-counts")
     tables = {}
     for n in range(LONGEST_RUN + 1):
-        kept = by_hash.where(F.col("n") == n).orderBy(F.desc("total"), "hash").limit(most_words).toPandas()
+        kept = by_hash.where(F.col("n") == n).toPandas()
         keys = kept["hash"].to_numpy(np.int64).view(np.uint64)
         held = kept[[f"in_{i}" for i in range(len(languages))]].to_numpy(float) + 0.5
         order = np.argsort(keys)

@@ -1,6 +1,6 @@
 import random
 
-from logweave.llm.language import identify_languages
+from logweave.llm.language import fit, identify_languages
 
 # Invented languages that differ in their syllables.
 SYLLABLES = {"xa": ["ka", "lo", "mi", "tu"], "xb": ["strü", "gen", "ach", "ber"], "xc": ["eau", "lle", "qui", "ment"]}
@@ -19,6 +19,14 @@ def test_held_out_documents_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_words_of_a_small_language_are_kept_beside_a_large_one(spark):
+    rows = [(i, " ".join(f"big{chr(97 + (i * k) % 26)}{chr(97 + k)}" for k in range(20)) * 3, "large") for i in range(50)] + [(99, "kleinod", "small")]
+    model = fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_words=5)
+    small = model.languages.index("small")
+    assert len(model.tables[0][0]) == 6
+    assert (model.tables[0][1][:, small] > model.tables[0][1][:, 1 - small]).sum() >= 1
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = identify_languages(odd_docs).collect()
     assert len(found) == odd_docs.count()
