@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from logweave.sources.tables import load
 
@@ -26,24 +27,38 @@ def plain(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(?=im_(?:start|end)\|>)", "< |")
 
 
-def speaker_name(role: Column) -> Column:
-    """A name that fits on the header line: blanks and marks become ``_``; null or empty is ``unknown``."""
-    name = F.regexp_replace(F.trim(F.coalesce(role, F.lit(""))), r"[\s<>|=]+", "_")
-    return F.when(name == "", UNNAMED).otherwise(name)
+def person(role: Column) -> Column:
+    """Who speaks: the role without blanks around it; an empty one is null."""
+    return F.nullif(F.trim(role), F.lit(""))
+
+
+def names(people: DataFrame) -> DataFrame:
+    """Add to ``people`` (conv_id, person) a ``name`` that fits on the header line and that nobody else in the conversation has.
+
+    Blanks and marks become ``_`` and a missing name ``unknown``. If that makes two people look the same, all but
+    the one who is really called so get a number after ``~``, which no other name can hold.
+    """
+    written = F.coalesce(F.regexp_replace("person", r"[\s<>|=~]+", "_"), F.lit(UNNAMED))
+    alike = Window.partitionBy("conv_id", "name").orderBy(~F.col("person").eqNullSafe(F.col("name")), "person")
+    numbered = people.withColumn("name", written).withColumn("_n", F.row_number().over(alike))
+    return numbered.withColumn("name", F.when(F.col("_n") > 1, F.concat_ws("~", "name", "_n")).otherwise(F.col("name"))).drop("_n")
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """Render every message of ``turns`` (conv_id, turn, role, text; others are ignored) for every participant.
 
-    Returns conv_id, perspective (who is the assistant), turn, speaker, role (in this
+    Speakers are told apart by their role, without blanks around it. Returns conv_id, perspective (who is the assistant), turn, speaker, role (in this
     rendering), text (the message with its marks), mask_start and mask_end (the characters
     of ``text`` to train on: the message and its end mark, or nothing) and trained. A conversation
     with system messages alone has no participant and gives no rows. A null text is
     an empty message; a null conv_id is a conversation of its own; repeated rows stay.
     """
-    said = turns.select("conv_id", "turn", speaker_name(F.col("role")).alias("speaker"), plain(F.col("text")).alias("message"))
-    people = (said.where(F.col("speaker") != SYSTEM).select(F.col("conv_id").alias("_c"), F.col("speaker").alias("perspective")).distinct())
-    seen = said.join(people, F.col("conv_id").eqNullSafe(F.col("_c"))).drop("_c")
+    said = turns.select("conv_id", "turn", person(F.col("role")).alias("person"), plain(F.col("text")).alias("message"))
+    people = names(said.select("conv_id", "person").distinct()).select(F.col("conv_id").alias("_c"), F.col("person").alias("_p"), "name")
+    said = (said.join(people, F.col("conv_id").eqNullSafe(F.col("_c")) & F.col("person").eqNullSafe(F.col("_p")))
+            .select("conv_id", "turn", "message", F.col("name").alias("speaker")))
+    others = people.where(~F.col("_p").eqNullSafe(F.lit(SYSTEM))).select("_c", F.col("name").alias("perspective"))
+    seen = said.join(others, F.col("conv_id").eqNullSafe(F.col("_c"))).drop("_c")
     role = (F.when(F.col("speaker") == SYSTEM, SYSTEM).when(F.col("speaker") == F.col("perspective"), "assistant").otherwise("user"))
     seen = seen.withColumn("role", role).withColumn("trained", F.col("role") == "assistant")
     name = F.when(F.col("role") == "user", F.concat(F.lit(" name="), "speaker")).otherwise("")

@@ -19,6 +19,19 @@ def test_everyone_is_the_assistant_once(spark):
     assert [r.trained for r in by_view["eve"]] == [False, False, False, True]
 
 
+def test_people_with_similar_names_stay_apart(spark):
+    roles = ["Ann Lee", "Ann_Lee", "Ann=Lee", "unknown", None, " bob ", "bob"]
+    turns = [(1, i, role, str(i), "") for i, role in enumerate(roles)]
+    found = rotate_perspectives(spark.createDataFrame(turns, SCHEMA)).collect()
+    trained = {}
+    for r in found:
+        if r.trained:
+            trained.setdefault(r.perspective, []).append(r.turn)
+    assert trained["Ann_Lee"] == [1] and trained["unknown"] == [3] and sorted(trained["bob"]) == [5, 6]
+    assert sorted(map(sorted, trained.values())) == [[0], [1], [2], [3], [4], [5, 6]]
+    assert len(found) == 6 * 7 and {r.speaker for r in found} == set(trained)
+
+
 def test_odd_rows(spark):
     turns = [(None, None, None, None, None), (None, 1, "", "x", None), (2, 0, "system", "alone", None), (3, 0, "a", "same", None), (3, 0, "a", "same", None),
              (4, 0, "a", "long " * 200_000, None)]
