@@ -101,8 +101,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
              .agg(F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good")))
     share = min(1.0, sample_docs / max(1, marks.count()))
     marks = marks.where(F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    # About sample_docs rows, whatever the size of the tables.
-    sample = docs.join(F.broadcast(marks), "doc_id").select("doc_id", "good", "text").where("text is not null")
+    # About sample_docs rows, whatever the size of the tables and however often a doc_id occurs.
+    sample = docs.where("text is not null").join(F.broadcast(marks), "doc_id").groupBy("doc_id", "good").agg(F.min("text").alias("text"))
     rows = staged(sample.mapInArrow(_features, "doc_id long, good boolean, slots array<long>, shape array<float>"), "quality-sample")
     flat = rows.select("doc_id", "good", F.explode("slots").alias("slot"))
     total, good = rows.agg(F.count(F.lit(1)), F.count_if("good")).first()
