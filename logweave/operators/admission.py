@@ -21,22 +21,16 @@ of all requests. It is decided in parallel instead, exactly:
 Each "at most ``Q - 1``" tail is resolved by rounds of one aggregation each
 (the first request that fits the current state), so the work is a handful of
 shuffles over all requests, never a loop over one item's requests in one task.
-Running sums are computed block by block (``operators.windows``).
-
-Items with few eligible requests (at most ``max_group_rows``) are decided by a
-plain in-order loop per item over Arrow batches, which is cheaper for small
-groups; only items above that bound take the parallel path, so no task ever
-holds more than ``max_group_rows`` requests of one item.
+Running sums are computed in ranges cut from the data (``operators.windows``).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.joins import broadcast_join
-from logweave.operators.windows import blocked_running
+from logweave.operators.windows import ranged_running
 from logweave.session import checkpoint_root
 
 
@@ -71,14 +65,12 @@ def _first_fit_rounds(cands: DataFrame, state: DataFrame, keys: list[str], pos:
     return admitted
 
 
-def _decide_parallel(el: DataFrame, block: str) -> DataFrame:
+def _decide(el: DataFrame) -> DataFrame:
     """Reasons ('ok', 'limit', 'sold_out') for eligible requests, without a per-item loop."""
     checkpoint_root(el.sparkSession)
-    blk = F.date_trunc(block, "ts")
-    order = [F.col("ts"), F.col("request_id")]
-    el = blocked_running(el, ["item_id"], order, blk, position_col="pos")
-    el = blocked_running(el, ["item_id", "user_id"], order, blk, position_col="upos",
-                         sum_of=F.col("qty"), sum_col="ucum").checkpoint()
+    order = ["ts", "request_id"]
+    el = ranged_running(el, ["item_id"], order, "pos")
+    el = ranged_running(el, ["item_id", "user_id"], order, "upos", {"ucum": "qty"}).checkpoint()
     q_max = el.agg(F.max("qty")).first()[0] or 0
 
     # Per user and item, with no stock constraint: the fitting prefix, then a few first-fit rounds.
@@ -103,13 +95,13 @@ def _decide_parallel(el: DataFrame, block: str) -> DataFrame:
     el = el.withColumn("tent", F.col("_prefix") | F.coalesce("_extra", F.lit(False)))
 
     # Per item: stock-free decisions hold until the first request the stock could reject.
-    el = blocked_running(el, ["item_id"], order, blk, position_col="_pos2",
-                         sum_of=F.when(F.col("tent"), F.col("qty")).otherwise(0), sum_col="icum").drop("_pos2")
+    el = el.withColumn("_tent_qty", F.when(F.col("tent"), F.col("qty")).otherwise(0))
+    el = ranged_running(el, ["item_id"], order, "_pos2", {"icum": "_tent_qty"}).drop("_pos2", "_tent_qty")
     risky = el.where(F.col("tent") & (F.col("icum") > F.col("stock"))).groupBy("item_id").agg(
         F.min(F.struct("pos", "icum", "qty")).alias("_r")).select(
         "item_id", F.col("_r.pos").alias("_star"), (F.col("_r.icum") - F.col("_r.qty")).alias("_used"))
-    # One row per item on this path: bounded by the item table.
-    el = el.join(F.broadcast(risky), "item_id", "left").checkpoint()
+    risky = risky.checkpoint()
+    el = broadcast_join(el, risky, "item_id", "left").checkpoint()
     before = F.col("_star").isNull() | (F.col("pos") < F.col("_star"))
 
     after = el.where(~before)
@@ -144,9 +136,9 @@ def _decide_parallel(el: DataFrame, block: str) -> DataFrame:
     # Reasons in the tail: the state just before each request, from the few tail admissions.
     tail = cands.join(item_state.select("item_id", F.col("_rem").alias("_rem0")), "item_id")
     if admitted2 is not None:
-        # Tail admissions: fewer than Q per item, so bounded by the item table times Q.
-        adm = F.broadcast(admitted2.select("item_id", F.col("pos").alias("_apos"), F.col("_qty").alias("_aq"),
-                                           F.col("user_id").alias("_au"), F.col("request_id").alias("_aid")))
+        # Fewer than Q rows per item.
+        adm = admitted2.select("item_id", F.col("pos").alias("_apos"), F.col("_qty").alias("_aq"),
+                               F.col("user_id").alias("_au"), F.col("request_id").alias("_aid"))
         prior = tail.join(adm, (tail["item_id"] == adm["item_id"]) & (adm["_apos"] < tail["pos"]), "left") \
             .drop(adm["item_id"])
         tail = prior.groupBy("request_id", "item_id", "user_id", "pos", "qty", "lim", "_a0", "_rem0").agg(
@@ -166,45 +158,23 @@ def _decide_parallel(el: DataFrame, block: str) -> DataFrame:
     return decided_head.unionByName(decided_tail)
 
 
-def _decide_item(pdf: pd.DataFrame) -> pd.DataFrame:
-    """In-order decisions for one item's eligible requests (a bounded group)."""
-    pdf = pdf.sort_values(["ts", "request_id"], kind="mergesort")
-    remaining = int(pdf["stock"].iloc[0])
-    limit = pdf["lim"].iloc[0]
-    has_limit = limit is not None and not pd.isna(limit)
-    taken: dict[int, int] = {}
-    reasons = []
-    for user, qty in zip(pdf["user_id"].to_numpy(), pdf["qty"].to_numpy()):
-        user, qty = int(user), int(qty)
-        got = taken.get(user, 0)
-        if has_limit and got + qty > int(limit):
-            reasons.append("limit")
-        elif qty > remaining:
-            reasons.append("sold_out")
-        else:
-            reasons.append("ok")
-            remaining -= qty
-            taken[user] = got + qty
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "reason": reasons})
-
-
-def admit(requests: DataFrame, items: DataFrame, block: str = "minute",
-          max_group_rows: int = 200_000) -> DataFrame:
-    """One row per request: request_id, item_id, user_id, admitted, reason."""
+def admit(requests: DataFrame, items: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """One row per request: request_id, item_id, user_id, admitted, reason.
+
+    ``taken`` (item_id, user_id, taken) is what users have got before; it lowers the stock and their limits.
+    """
     item_cols = items.select("item_id", "stock", "per_user_limit", "opens_at", "closes_at",
                              F.lit(True).alias("_known"))
     j = broadcast_join(requests, item_cols, "item_id", "left")
     j = j.withColumn("_row_reason", row_reason(F.coalesce("_known", F.lit(False))))
     el = j.where(F.col("_row_reason").isNull()).select(
         "request_id", "item_id", "user_id", "qty", "ts", "stock", F.col("per_user_limit").alias("lim"))
-    # Items too big for one task: a bounded list (total rows / max_group_rows at most).
-    big = [r.item_id for r in el.groupBy("item_id").count().where(F.col("count") > max_group_rows)
-           .select("item_id").collect()]
-    small = el.where(~F.col("item_id").isin(big)) if big else el
-    decided = small.groupBy("item_id").applyInPandas(_decide_item, "request_id long, reason string")
-    if big:
-        decided = decided.unionByName(_decide_parallel(el.where(F.col("item_id").isin(big)), block))
-    out = j.join(decided, "request_id", "left")
+    if taken is not None:
+        sold = taken.groupBy("item_id").agg(F.sum("taken").alias("_sold"))
+        el = (broadcast_join(el, sold, "item_id", "left").join(taken, ["item_id", "user_id"], "left")
+              .withColumn("stock", F.col("stock") - F.coalesce("_sold", F.lit(0))).withColumn("lim", F.col("lim") - F.coalesce("taken", F.lit(0)))
+              .drop("_sold", "taken"))
+    out = j.join(_decide(el), "request_id", "left")
     reason = F.coalesce("_row_reason", "reason")
     return out.select("request_id", "item_id", "user_id", (reason == "ok").alias("admitted"),
                       reason.alias("reason"))

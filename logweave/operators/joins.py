@@ -6,24 +6,37 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows a side may have to be sent to every task.
-MAX_BROADCAST_ROWS = 1_000_000
+# Largest size of a side that is sent to every task.
+MAX_BROADCAST_BYTES = 64 << 20
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows. Each task counts its own; no rows are gathered."""
-    return df.count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: the length of texts and of nested values as JSON, 8 for any other column."""
+    total = F.lit(16)
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            size = F.octet_length(F.to_json(F.struct(column)))
+        else:
+            size = F.octet_length(column) if isinstance(field.dataType, (T.StringType, T.BinaryType)) else F.lit(8)
+        total = total + F.coalesce(size, F.lit(0))
+    return total
 
 
-def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether the rows of ``df`` take at most ``max_bytes``. Each task adds up its own; no rows are gathered."""
+    return (df.agg(F.sum(_row_bytes(df).cast("long"))).first()[0] or 0) <= max_bytes
+
+
+def broadcast_join(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Map-side join: the small side goes to every task when its size is proven small.
 
-    Above ``max_rows`` the join falls back to the planner's shuffle join, so a
+    Above ``max_bytes`` the join falls back to the planner's shuffle join, so a
     side that grew with the data never exhausts executor memory.
     """
-    if fits_broadcast(small, max_rows):
+    if fits_broadcast(small, max_bytes):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

@@ -44,8 +44,12 @@ def custom_partition(df: DataFrame, id_expr: Column, n: int) -> DataFrame:
 
 
 def partition_by(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists") -> None:
-    """Write a table with one folder per value of ``cols`` (read back with partition pruning)."""
-    df.sortWithinPartitions(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    """Write a table with one folder per value of ``cols`` (read back with partition pruning).
+
+    Rows of a folder are brought together first, so it gets files of a good size whatever the number of tasks;
+    a very large folder is split over several.
+    """
+    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def persist(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logweave.operators import admission, joins, skew, tables
-from logweave.operators.windows import blocked_running, ranged_running
+from logweave.operators.windows import ranged_running
 from logweave.session import work_dir
-from logweave.sources.tables import load, stream_table
-from logweave.streaming.runner import run_available
-from logweave.streaming.state import admit_stream
+from logweave.sources.tables import load
 
 
 def _requests(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -136,16 +134,9 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def flash_sale_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admit requests first come, first served per item within window, stock and user limit.
 
-    Requests are processed as a stream with per-item state (remaining stock
-    and each user's admitted quantity), in (ts, request_id) order within each
-    micro-batch. :func:`admission.admit` computes the same decisions as one
-    batch job, in parallel even for a single very busy item.
+    All requests of an item may be one user's, or all requests one item's: decisions are made in parallel steps.
     """
-    base = work_dir(spark, "admission")
-    stream = stream_table(spark, data_dir, "sale_requests")
-    decided = admit_stream(stream, load(spark, data_dir, "sale_stock"))
-    run_available(decided.writeStream.format("parquet").option("path", f"{base}/out"), f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/out").select("request_id", "item_id", "user_id", "admitted", "reason")
+    return admission.admit(load(spark, data_dir, "sale_requests"), load(spark, data_dir, "sale_stock"))
 
 
 def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,9 +146,7 @@ def stock_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     admitted = admission.admit(reqs, items).where("admitted").select("request_id")
     rows = joins.broadcast_join(reqs.join(admitted, "request_id", "left_semi"),
                                 items.select("item_id", "stock"), "item_id")
-    run = blocked_running(rows, ["item_id"], [F.col("ts"), F.col("request_id")],
-                          F.date_trunc("minute", "ts"), position_col="_n", sum_of=F.col("qty"),
-                          sum_col="_taken")
+    run = ranged_running(rows, ["item_id"], ["ts", "request_id"], "_n", {"_taken": "qty"})
     return run.select("request_id", "item_id", "ts", "qty",
                       (F.col("stock") - F.col("_taken")).cast("long").alias("remaining"))
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hmac
+import hashlib
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators.udfs import combine_udaf
@@ -100,34 +99,21 @@ def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
                          *[F.col("result")[i + 1].alias(f"p{p}") for i, p in enumerate(SHARES)])
 
 
-def _digest(secret: str) -> Callable:
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keyed = hmac.new(secret.encode(), digestmod="sha256")
-
-        def of(text: str | None) -> str | None:
-            if not text:
-                return None
-            own = keyed.copy()
-            own.update(text.encode())
-            return own.hexdigest()
-
-        for batch in batches:
-            for name in ("user_key", "url_key"):
-                at = batch.schema.get_field_index(name)
-                batch = batch.set_column(at, name, pa.array(map(of, batch.column(name).to_pylist()), pa.string()))
-            yield batch
-    return digest
+def keyed_digest(text: Column, secret: str) -> Column:
+    """HMAC-SHA256 of a text in hex; null for null and empty texts."""
+    key = secret.encode() if len(secret.encode()) <= 64 else hashlib.sha256(secret.encode()).digest()
+    inner, outer = (F.lit(bytes(b ^ pad for b in key.ljust(64, b"\0"))) for pad in (0x36, 0x5C))
+    first = F.unhex(F.sha2(F.concat(inner, F.encode(text, "UTF-8")), 256))
+    return F.when(text != "", F.sha2(F.concat(outer, first), 256))
 
 
 def pseudonymous(requests: DataFrame, secret: str) -> DataFrame:
     """``requests`` once per req_id with every user id, also one after a leading ``/u/``, replaced by its keyed digest."""
     in_url = r"^/u/(-?[0-9]+)(?=/|\z)"
-    rows = requests.dropDuplicates(["req_id"]).select(
-        "req_id", "ts", "host", F.col("user_id").cast("string").alias("user_key"), "url", "status",
-        F.regexp_extract("url", in_url, 1).alias("url_key"))
-    keyed = rows.mapInArrow(_digest(secret), rows.schema)
-    url = F.when(F.col("url_key").isNotNull(), F.concat(F.lit("/u/"), "url_key", F.regexp_replace("url", in_url, ""))).otherwise(F.col("url"))
-    return keyed.select("req_id", "ts", "host", "user_key", url.alias("url"), "status")
+    url_key = keyed_digest(F.regexp_extract("url", in_url, 1), secret)
+    url = F.when(url_key.isNotNull(), F.concat(F.lit("/u/"), url_key, F.regexp_replace("url", in_url, ""))).otherwise(F.col("url"))
+    return requests.dropDuplicates(["req_id"]).select(
+        "req_id", "ts", "host", keyed_digest(F.col("user_id").cast("string"), secret).alias("user_key"), url.alias("url"), "status")
 
 
 def pseudonymous_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ the write.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,30 @@ def read_output(spark: SparkSession, path: str, columns: Sequence[str] | str | N
     return df.select(*columns) if columns else df.drop(BATCH_COL)
 
 
+class NumberedState:
+    """What a ``foreachBatch`` writer carries from one micro-batch to the next: rows and a few facts, stored under the batch's number.
+
+    A batch that is repeated starts from the state before it and replaces what it saved.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, columns: str):
+        self.spark, self.root, self.columns = spark, root, columns
+
+    def facts(self, batch_id: int | None = None) -> dict:
+        """Facts saved by a batch, or by the last one."""
+        name = "last" if batch_id is None else batch_id
+        return json.loads(paths.read_text(self.spark, f"{self.root}/facts/{name}") or "{}")
+
+    def rows(self, batch_id: int | None = None) -> DataFrame:
+        """Rows saved by a batch, or by the last one."""
+        return read_output(self.spark, f"{self.root}/rows/{self.facts().get('batch') if batch_id is None else batch_id}", self.columns)
+
+    def save(self, batch_id: int, rows: DataFrame, **facts) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/rows/{batch_id}")
+        for name in (batch_id, "last"):
+            paths.write_text(self.spark, f"{self.root}/facts/{name}", json.dumps({**facts, "batch": batch_id}))
+
+
 class FirstPerKey:
     """``foreachBatch`` writer that appends only keys not written before ("insert if absent").
 

@@ -46,5 +46,12 @@ def test_join_strategies(spark, sf001, job, operator):
 
 def test_profile_left_join_large_profile_path(spark, sf001, monkeypatch):
     from logweave.operators import joins
-    monkeypatch.setattr(joins, "fits_broadcast", lambda df, max_rows=0: False)
+    monkeypatch.setattr(joins, "fits_broadcast", lambda df, max_bytes=0: False)
     assert_same(access.profile_left_join(spark, sf001), duck(sf001), access.PROFILE_LEFT_JOIN_SQL)
+
+
+def test_broadcast_is_decided_by_bytes(spark):
+    from logweave.operators import joins
+    few_long = spark.range(100).selectExpr("id", "repeat('x', 10000) as text", "array(id) as ids")
+    assert not joins.fits_broadcast(few_long, 900_000) and joins.fits_broadcast(few_long, 1_100_000)
+    assert joins.fits_broadcast(few_long.limit(0), 0)

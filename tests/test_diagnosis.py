@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import changelog, history
-from logweave.plans import diagnosis, kvstore, traffic
+from logweave.plans import diagnosis, kvstore, landing, traffic
 from tests.oracle import assert_same, duck
 
 CASES = [
     (diagnosis.failure_context, diagnosis.FAILURE_CONTEXT_SQL), (diagnosis.multiline_records, diagnosis.MULTILINE_RECORDS_SQL),
     (diagnosis.crash_groups, diagnosis.CRASH_GROUPS_SQL), (kvstore.key_value_history, kvstore.KEY_VALUE_HISTORY_SQL),
-    (traffic.purchase_funnel, traffic.PURCHASE_FUNNEL_SQL),
+    (traffic.purchase_funnel, traffic.PURCHASE_FUNNEL_SQL), (landing.log_normalize, landing.LOG_NORMALIZE_SQL),
 ]
 
 

@@ -63,10 +63,6 @@ def test_admission_matches_brute_force(spark, request, which):
         spark.read.parquet(f"{data_dir}/sale_requests.parquet"),
         spark.read.parquet(f"{data_dir}/sale_stock.parquet")).collect()}
     assert batch == want
-    r_df = spark.read.parquet(f"{data_dir}/sale_requests.parquet")
-    i_df = spark.read.parquet(f"{data_dir}/sale_stock.parquet")
-    parallel = {r.request_id: r.reason for r in admission.admit(r_df, i_df, max_group_rows=0).collect()}
-    assert parallel == want
     bal = sales.stock_running_balance(spark, data_dir).toPandas()
     assert (bal["remaining"] >= 0).all()
     ok = {k for k, v in want.items() if v == "ok"}
@@ -83,8 +79,8 @@ def test_take_sample_exact_and_repeatable(spark, sf001):
     assert a == b and len(a) == 1000 and len(set(a)) == 1000
 
 
-@pytest.mark.parametrize("seed,max_group_rows", [(1, 0), (2, 0), (3, 0), (4, 200_000), (5, 60)])
-def test_admission_random_sales_match_brute_force(spark, seed, max_group_rows):
+@pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
+def test_admission_random_sales_match_brute_force(spark, seed):
     import datetime as dt
     import random
 
@@ -118,5 +114,5 @@ def test_admission_random_sales_match_brute_force(spark, seed, max_group_rows):
         [(int(r.item_id), r.title, int(r.stock), None if pd.isna(r.per_user_limit) else int(r.per_user_limit),
           r.opens_at.to_pydatetime(), r.closes_at.to_pydatetime()) for r in items.itertuples(index=False)],
         "item_id long, title string, stock int, per_user_limit int, opens_at timestamp, closes_at timestamp")
-    got = {r.request_id: r.reason for r in admission.admit(r_df, i_df, max_group_rows=max_group_rows).collect()}
+    got = {r.request_id: r.reason for r in admission.admit(r_df, i_df).collect()}
     assert got == want

@@ -1,5 +1,6 @@
 """Stateful streams against their batch forms, fed in several ordered micro-batches."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 from logweave.plans import sales, streams
 from logweave.schemas import ACCESS_LOG, SALE_REQUESTS
 from logweave.sources.tables import load
-from logweave.streaming import state
-from logweave.streaming.runner import run_available
+from logweave.streaming.admission import Admission
+from logweave.streaming.silences import Silences
 
 
 def _land(spark, df, order_col, parts, folder):
@@ -28,10 +29,9 @@ def test_admission_stream_equals_batch(spark, sf001, scratch_dir):
     landing = os.path.join(scratch_dir, "requests")
     _land(spark, load(spark, sf001, "sale_requests"), "ts", 3, landing)
     stream = spark.readStream.schema(SALE_REQUESTS).option("maxFilesPerTrigger", 1).parquet(landing)
-    out = os.path.join(scratch_dir, "decisions")
-    decided = state.admit_stream(stream, load(spark, sf001, "sale_stock"))
-    run_available(decided.writeStream.format("parquet").option("path", out), os.path.join(scratch_dir, "ck"))
-    got = {r.request_id: r.reason for r in spark.read.parquet(out).collect()}
+    admission = Admission(load(spark, sf001, "sale_stock"), os.path.join(scratch_dir, "admission"))
+    admission.run(stream)
+    got = {r.request_id: r.reason for r in admission.decisions().collect()}
     want = {r.request_id: r.reason for r in sales.flash_sale_admission(spark, sf001).collect()}
     assert got == want
 
@@ -40,11 +40,9 @@ def test_silence_stream_matches_batch_gaps(spark, sf001, scratch_dir):
     landing = os.path.join(scratch_dir, "access")
     _land(spark, load(spark, sf001, "access_log"), "ts", 3, landing)
     stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(landing)
-    out = os.path.join(scratch_dir, "silences")
-    run_available(state.silent_keys_stream(stream).writeStream.format("parquet").option("path", out),
-                  os.path.join(scratch_dir, "ck"))
-    got = sorted(tuple(r) for r in spark.read.parquet(out).where(F.col("silent_until").isNotNull())
-                 .select("user_id", "silent_from", "silent_until", "gap_seconds").collect())
+    silences = Silences(spark, os.path.join(scratch_dir, "silences"))
+    silences.run(stream)
+    got = sorted(tuple(r) for r in silences.final().unionByName(silences.open()).where(F.col("silent_until").isNotNull()).collect())
     want = sorted(tuple(r) for r in streams.silent_users(spark, sf001).where(F.col("silent_until").isNotNull())
                   .collect())
     assert got == want
@@ -56,3 +54,15 @@ def test_stream_queries_on_whole_tables(spark, sf001):
     got = {r.request_id: r.reason for r in streams.admission_stream(spark, sf001).collect()}
     want = {r.request_id: r.reason for r in sales.flash_sale_admission(spark, sf001).collect()}
     assert got == want
+
+
+def test_late_request_shortens_a_silence(spark, scratch_dir):
+    """Requests at hours 0 and 30, then one from hour 29.5 in the next batch, then one that makes the silence final."""
+    at = lambda hours: dt.datetime(2025, 3, 4) + dt.timedelta(hours=hours)
+    silences = Silences(spark, os.path.join(scratch_dir, "silences"))
+    for hours in ([0, 30], [29.5], [32, 32]):
+        rows = [(i, at(h), 5) for i, h in enumerate(hours)]
+        spark.createDataFrame(rows, "req_id long, ts timestamp, user_id long").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        silences.run(spark.readStream.schema("req_id long, ts timestamp, user_id long").parquet(f"{scratch_dir}/landing"))
+    assert [(r.silent_from, r.silent_until, r.gap_seconds) for r in silences.final().collect()] == [(at(0), at(29.5), int(29.5 * 3600))]
+    assert silences.open().count() == 0
