@@ -1,20 +1,18 @@
 """Finding benchmark items inside training documents.
 
-An item of L words is compared with every run of L words of every document. Each
-run and each item gets a 64-bit SimHash of its words. Two fingerprints that differ
-in at most 31 bits agree on at least one of 32 blocks of two bits, so a join on
-(length, block number, block value) finds every pair within that distance. The pairs
-found are confirmed by their exact weighted similarity: shared five-word shingles
-over all, each counted as often as it occurs.
-
-The distance is wide because fingerprints only estimate similarity. Of 10,235 copies with
-a replaced beginning or end and a similarity of 0.75 to 0.80, none differed in more than
-23 bits, but 1.2% in more than 15. A word repeated many times moves a fingerprint further.
-
-Most of a text shares nothing with any item. A bit filter of fixed size holds the
-shingles of all items; runs that cannot reach the threshold because too few of their
-shingles are in it are not fingerprinted. The filter has no false negatives, so this
-loses no match.
+An item of L words is compared with every run of L words of every document. The
+fingerprint of a run or an item is made of blocks: the 64-bit SimHash of each of a few
+parts of equal length. Words that are replaced change the parts they lie in. A copy with
+a similarity of 0.75 cannot have a changed word in every part, so it agrees with its item
+on one whole block at least, and a join on the blocks finds it. Unrelated runs agree on
+none. Words that are added or left out move the rest, so runs that begin a little before
+or after a match are compared too. The pairs found are confirmed by their exact weighted
+similarity: shared five-word shingles over all, each counted as often as it occurs.
+
+Most of a text shares nothing with any item. A bit filter holds the shingles of all
+items; runs that cannot reach the threshold because too few of their shingles are in
+it are not fingerprinted. The filter grows with the items and has no false negatives, so
+this loses no match.
 
 An item with fewer than five words says too little to find inside a text: it
 matches only a document that consists of just these words.
@@ -23,57 +21,117 @@ matches only a document that consists of just these words.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm.words import (SHINGLE_WORDS, hash_runs, mix, shingle_hashes, shingles_by_text, text_bytes,
+from logweave.llm.words import (SHINGLE_WORDS, hash_runs, mix, shingle_hashes, shingles_by_text, slices, text_bytes,
                                 word_hashes, word_starts)
 from logweave.sources.tables import load
 from logweave.staging import staged
 
 SIMILARITY = 0.75
-BLOCKS = 32
-RADIUS = BLOCKS - 1
-FILTER_BITS = 24
+#: The filter has this many bits for each shingle of an item, and 2**30 (128 MB) at most.
+FILTER_ROOM = 32
+SLOT_BITS = 30
+#: Runs that begin up to so many words beside a match are compared as well.
+SHIFT = 3
+_SPAN_WORDS = 1 << 15
 
-_ITEM = "item_id long, item_text string, length long, fingerprint long, slots array<long>"
-_RUN = "doc_id long, row_key long, start long, length long, fingerprint long, run_text string"
+_ITEM = "item_id long, item_text string, length long, blocks array<long>, slots array<long>"
+_RUN = "doc_id long, row_key long, start long, length long, blocks array<long>, run_text string"
 
 
 def filter_slots(shingles: np.ndarray, length: int | np.ndarray) -> np.ndarray:
     """The filter position of each shingle of an item with ``length`` words; length 0 stands for any item."""
-    return mix(shingles + np.uint64(0x9E3779B97F4A7C15) * np.asarray(length, np.uint64)) >> np.uint64(64 - FILTER_BITS)
+    return mix(shingles + np.uint64(0x9E3779B97F4A7C15) * np.asarray(length, np.uint64)) >> np.uint64(64 - SLOT_BITS)
+
+
+class ShingleFilter:
+    """Which filter positions are taken; ``data`` has one bit for 2**``shift`` neighbouring ones."""
+
+    def __init__(self, data: bytes, shift: int):
+        self.data, self.shift = np.frombuffer(data, np.uint8), np.uint64(shift)
+
+    def __getitem__(self, slots: np.ndarray) -> np.ndarray:
+        at = slots >> self.shift
+        return (self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def part_edges(length: int) -> np.ndarray:
+    """Where the parts of ``length`` words begin, and the end.
+
+    At the threshold a quarter of the shingles may be missing. A changed word at either end costs one of them, any other
+    five; there is one part more than can be changed in this way.
+    """
+    changes = max(0, length - SHINGLE_WORDS + 1) // 4
+    return np.linspace(0, length, 2 + min(changes, 2) + max(0, changes - 2) // SHINGLE_WORDS).astype(np.int64)
 
 
 def fingerprints(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """SimHash of the ``length`` words from each start."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32)
-    total = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, out=total[1:])
-    ones = total[starts + length] - total[starts]
-    return np.packbits(2 * ones > length, axis=1).view(np.int64).ravel()
+    """SimHash of the ``length`` words from each of the ascending ``starts``."""
+    out, a = np.empty(len(starts), np.int64), 0
+    while a < len(starts):
+        b = int(np.searchsorted(starts, starts[a] + _SPAN_WORDS))
+        own, first = starts[a:b], starts[a]
+        bits = np.unpackbits(words[first:own[-1] + length].view(np.uint8).reshape(-1, 8), axis=1)
+        total = np.zeros((len(bits) + 1, 64), np.int32)
+        np.cumsum(bits, axis=0, dtype=np.int32, out=total[1:])
+        out[a:b] = np.packbits(2 * (total[own - first + length] - total[own - first]) > length, axis=1).view(np.int64).ravel()
+        a = b
+    return out
+
+
+def _part_blocks(words: np.ndarray, starts: np.ndarray, size: int, length: int, part: int) -> np.ndarray:
+    """Blocks of one part of runs of ``length`` words, given where the part begins in each. A block also tells length and part."""
+    prints = fingerprints(words, starts, size).view(np.uint64)
+    return mix(prints + mix(np.array([(length << 16) + part + 1], np.uint64))).view(np.int64)
+
+
+def item_blocks(words: np.ndarray) -> list[int]:
+    """The blocks of an item."""
+    edges = part_edges(len(words))
+    return [int(_part_blocks(words, edges[i:i + 1], edges[i + 1] - edges[i], len(words), i)[0]) for i in range(len(edges) - 1)]
+
+
+def run_blocks(words: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
+    """The blocks of the runs of ``length`` words of one document from each start.
+
+    An item may begin before the document does, or end after it. The first and the last run therefore also have the blocks
+    of items that lack up to a quarter of their words there, and so has the only run of a shorter document.
+    """
+    edges, last = part_edges(length), len(words) - length
+    usual, more = [], [[] for _ in starts]
+    cut = [(np.arange(-(length // 4), min(0, last + length // 4 + 1)), 0, starts[0] == 0),
+           (np.arange(max(0, last + 1), last + length // 4 + 1), -1, starts[-1] == max(0, last))]
+    for part, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+        if last >= 0:
+            usual.append(_part_blocks(words, starts + low, high - low, length, part))
+        for begins, run, own in cut:
+            at = begins[(begins + low >= 0) & (begins + high <= len(words))] + low
+            if own and len(at):
+                more[run].append(_part_blocks(words, at, high - low, length, part))
+    table = np.stack(usual, axis=1) if usual else np.zeros((len(starts), 0), np.int64)
+    return [np.unique(np.concatenate([row, *extra])) if extra else row for row, extra in zip(table, more)]
 
 
 def _describe_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, firsts = word_hashes(batch.column("item_text"))
         lengths = np.diff(firsts)
-        prints, slots = [], []
+        blocks, slots = [], []
         for a, b in zip(firsts[:-1], firsts[1:]):
-            prints.append(int(fingerprints(hashes[a:b], np.zeros(1, np.int64), b - a)[0]))
+            blocks.append(item_blocks(hashes[a:b]))
             shingles = shingle_hashes(hashes[a:b])
             slots.append(np.unique(np.concatenate([filter_slots(shingles, b - a), filter_slots(shingles, 0)])).astype(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("item_id"), batch.column("item_text"), pa.array(lengths, pa.int64()), pa.array(prints, pa.int64()),
-             pa.array(slots, pa.list_(pa.int64()))], ["item_id", "item_text", "length", "fingerprint", "slots"])
+            [batch.column("item_id"), batch.column("item_text"), pa.array(lengths, pa.int64()),
+             pa.array(blocks, pa.list_(pa.int64())), pa.array(slots, pa.list_(pa.int64()))], ["item_id", "item_text", "length", "blocks", "slots"])
 
 
-def candidate_runs(words: np.ndarray, lengths: np.ndarray, held: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def candidate_runs(words: np.ndarray, lengths: np.ndarray, held: ShingleFilter) -> Iterator[tuple[int, np.ndarray]]:
     """(item length, starts) of the runs of one document with enough shingles in the filter ``held``.
 
     A document shorter than an item is one run.
@@ -96,11 +154,11 @@ def candidate_runs(words: np.ndarray, lengths: np.ndarray, held: np.ndarray) ->
             yield int(length), starts
 
 
-def _find_runs(lengths: np.ndarray, shared) -> Callable:
+def _find_runs(lengths: np.ndarray, shared, shift: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.unpackbits(np.frombuffer(shared.value, np.uint8)).astype(bool)
+        held = ShingleFilter(shared.value, shift)
         least = SIMILARITY * max(1, lengths.min() - SHINGLE_WORDS + 1)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
             begins, firsts = word_starts(data, offsets)
             hashes = hash_runs(data, begins)
@@ -110,13 +168,13 @@ def _find_runs(lengths: np.ndarray, shared) -> Callable:
                 flags = held[filter_slots(shingle_hashes(hashes), 0)]
                 known[1:len(flags) + 1] = np.cumsum(flags)
                 known[len(flags) + 1:] = known[len(flags)]
-            out = {c: [] for c in ("row", "start", "length", "fingerprint", "run_text")}
+            out = {c: [] for c in ("row", "start", "length", "blocks", "run_text")}
             short = np.diff(firsts) < SHINGLE_WORDS
             for i in np.flatnonzero(((known[firsts[1:]] - known[firsts[:-1]] >= least) | short) & (np.diff(firsts) > 0)):
                 a, b = firsts[i], firsts[i + 1]
                 for length, starts in candidate_runs(hashes[a:b], lengths, held):
                     wide = min(length, b - a)
-                    out["fingerprint"].append(fingerprints(hashes[a:b], starts, wide))
+                    out["blocks"] += run_blocks(hashes[a:b], starts, length)
                     out["row"].append(np.full(len(starts), i))
                     out["start"].append(starts)
                     out["length"].append(np.full(len(starts), length))
@@ -124,11 +182,11 @@ def _find_runs(lengths: np.ndarray, shared) -> Callable:
                                         for s in starts]
             rows = np.concatenate(out["row"]) if out["row"] else np.zeros(0, np.int64)
             numbers = [pa.array(np.concatenate(out[c]) if out[c] else np.zeros(0, np.int64), pa.int64())
-                       for c in ("start", "length", "fingerprint")]
+                       for c in ("start", "length")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows)), batch.column("row_key").take(pa.array(rows)), *numbers,
-                 pa.array(out["run_text"], pa.string())],
-                ["doc_id", "row_key", "start", "length", "fingerprint", "run_text"])
+                 pa.array(out["blocks"], pa.list_(pa.int64())), pa.array(out["run_text"], pa.string())],
+                ["doc_id", "row_key", "start", "length", "blocks", "run_text"])
     return find
 
 
@@ -149,18 +207,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out.filter(pa.array(np.array(found) >= SIMILARITY))
 
 
-def _blocks(fingerprint: str):
-    """All (block number, block value) of a fingerprint as one integer each."""
-    bits = 64 // BLOCKS
-    return F.explode(F.array(*[(F.shiftrightunsigned(fingerprint, b * bits).bitwiseAND((1 << bits) - 1)) + (b << bits)
-                               for b in range(BLOCKS)]))
-
-
-def _first_shared(block: Column, differing: Column) -> Column:
-    """Whether ``block`` is the first on which two fingerprints agree, given the bits in which they differ."""
-    bits = 64 // BLOCKS
-    return reduce(and_, [(F.shiftright(block, bits) <= b) | (F.shiftrightunsigned(differing, b * bits).bitwiseAND((1 << bits) - 1) != 0)
-                         for b in range(BLOCKS)])
+def _filter_of(slots: DataFrame) -> tuple[bytes, int]:
+    """A filter of the column ``slot``, built from partial bitmaps, and how many low bits of a slot it leaves out."""
+    bits = min(SLOT_BITS, max(15, (slots.count() * FILTER_ROOM).bit_length()))
+    at = F.shiftright("slot", SLOT_BITS - bits)
+    parts = slots.groupBy(F.shiftright(at, 15).alias("part")).agg(F.bitmap_construct_agg(at.bitwiseAND((1 << 15) - 1)).alias("bitmap"))
+    data = np.zeros((1 << (bits - 15), 1 << 12), np.uint8)
+    for r in parts.collect():
+        data[r.part] = np.frombuffer(r.bitmap, np.uint8)
+    return data.tobytes(), SLOT_BITS - bits
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -178,20 +233,15 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     lengths = np.array(sorted(r[0] for r in known.select("length").distinct().collect()), np.int64)
     if not len(lengths):
         return spark.createDataFrame([], "doc_id long, item_id long, similarity double, start long, length long, row_key long")
-    # At most 2**FILTER_BITS positions, however many items there are.
-    filled = known.select(F.explode("slots").alias("slot")).distinct().toPandas()["slot"].to_numpy()
-    held = np.zeros(1 << FILTER_BITS, np.uint8)
-    held[filled] = 1
-    shared = spark.sparkContext.broadcast(np.packbits(held).tobytes())
+    data, shift = _filter_of(known.select(F.explode("slots").alias("slot")))
+    shared = spark.sparkContext.broadcast(data)
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
-    runs = staged(keyed.mapInArrow(_find_runs(lengths, shared), _RUN).distinct(), "leak-runs")
-
-    item_blocks = known.select("item_id", "length", F.col("fingerprint").alias("item_print"), _blocks("fingerprint").alias("block"))
-    run_blocks = runs.select("row_key", "start", "length", "fingerprint", _blocks("fingerprint").alias("block"))
-    differing = F.col("fingerprint").bitwiseXOR(F.col("item_print"))
-    near = (F.bit_count(differing) <= RADIUS) & _first_shared(F.col("block"), differing)
-    pairs = (run_blocks.join(item_blocks, ["length", "block"]).where(near)
-             .select("row_key", "start", "length", "item_id").distinct())
+    runs = staged(keyed.mapInArrow(_find_runs(lengths, shared, shift), _RUN).distinct(), "leak-runs")
+
+    found = (runs.select("row_key", "start", "length", F.explode("blocks").alias("block"))
+             .join(known.select("item_id", F.explode("blocks").alias("block")), "block").select("row_key", "start", "length", "item_id").distinct())
+    beside = F.explode(F.sequence(F.col("start") - SHIFT, F.col("start") + SHIFT))
+    pairs = found.select("row_key", "length", "item_id", beside.alias("start")).distinct()
     texts = pairs.join(runs, ["row_key", "start", "length"]).join(known.select("item_id", "item_text"), "item_id")
     matches = texts.select("doc_id", "row_key", "item_id", "start", "length", "run_text", "item_text").mapInArrow(
         _compare, "doc_id long, row_key long, item_id long, start long, length long, similarity double")

@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
-from logweave.llm.decontamination import contaminated, drop_contaminated
+import numpy as np
+
+from logweave.llm.decontamination import contaminated, drop_contaminated, item_blocks, run_blocks
 
 
 def _shingles(words):
@@ -58,6 +60,41 @@ def test_copies_with_another_end_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == _plain(docs, items) == {(i, i) for i in range(60)}
 
 
+def test_recall_near_the_threshold(spark):
+    """Words replaced, added and left out at any place, up to the similarity at which a copy no longer counts."""
+    rng = random.Random(9)
+    items = [(i, " ".join(f"w{rng.randrange(20000)}" for _ in range(rng.choice([8, 15, 20, 40, 75, 120])))) for i in range(300)]
+    docs = []
+    for doc_id in range(1500):
+        copy = rng.choice(items)[1].split()
+        for _ in range(rng.choice([0, 1, 1, 2, 3])):
+            at = rng.choice([0, len(copy) - 1, rng.randrange(len(copy))])
+            copy[at:at + rng.choice([0, 1])] = [f"n{rng.randrange(10 ** 6)}"] * rng.choice([0, 1, 1])
+            copy = copy or ["x"]
+        around = [[f"a{rng.randrange(10 ** 6)}" for _ in range(rng.choice([0, 30]))] for _ in range(2)]
+        docs.append((doc_id, " ".join(around[0] + copy + around[1])))
+    found = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    by_word = {}
+    for i, text in items:
+        for w in set(text.split()):
+            by_word.setdefault(w, set()).add((i, text))
+    expected = set()
+    for doc in docs:
+        shared = Counter(item for w in set(doc[1].split()) for item in by_word.get(w, ()))
+        expected |= _plain([doc], [item for item, n in shared.items() if n > 4])
+    got = {(r.doc_id, r.item_id) for r in found.collect()}
+    assert got <= expected and len(expected) > 700
+    assert len(got) >= 0.99 * len(expected), (len(got), len(expected))
+
+
+def test_unrelated_items_form_no_pairs():
+    rng = np.random.default_rng(1)
+    items, runs = (rng.integers(0, 1 << 63, (2000, 60)).astype(np.uint64) for _ in range(2))
+    blocks = {b for words in items for b in item_blocks(words)}
+    assert len(blocks) == 5 * 2000
+    assert not blocks & {int(b) for words in runs for b in run_blocks(words, np.zeros(1, np.int64), 60)[0]}
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(1, "small boats waited for the evening wind while children"), (1, None), (None, ""), (2, "one")],
                                   "item_id long, text string")
