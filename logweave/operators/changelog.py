@@ -17,9 +17,9 @@ rules allow a parallel formulation instead:
   version. Heads are found by pointer jumping (a few self-joins, each halving
   the distance), with the lineage cut by ``checkpoint`` between rounds.
 
-Segment numbers and the state before each command are computed in seq
-blocks, so a hot key (even one written only conditionally, which is a single
-long segment) is spread over many tasks.
+Segment numbers and the state before each command are computed in ranges cut
+from the data, so a hot key (even one written only conditionally, which is a
+single long segment) is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,13 +27,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweave.operators.windows import blocked_last_before, blocked_running
+from logweave.operators.windows import ranged_previous, ranged_running
 
 OPS = ("put", "delete")
 
-# Commands that one task numbers at a time, about.
-BLOCK_ROWS = 1_000_000
-
 
 def last_applied_seq(snapshot: DataFrame) -> int | None:
     """The snapshot's ``last_seq`` (one number for the whole snapshot), or None when empty."""
@@ -77,23 +74,14 @@ def _pointer_jump(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     raise RuntimeError("chain resolution did not converge")
 
 
-def _block_bits(commands: DataFrame, rows: int = BLOCK_ROWS) -> int:
-    """How many low bits of ``seq`` one block spans so that it holds about ``rows`` commands, whether seq is dense or sparse."""
-    low, high, n = commands.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-    return min(62, max(0, ((high - low) * rows // n).bit_length() - 1)) if n else 0
-
-
 def resolve(pending: DataFrame, snapshot: DataFrame, with_before: bool = False) -> DataFrame:
     """Mark every pending command ``_applied`` (bool) and add its segment ``_seg``.
 
     ``with_before`` also adds ``_before``: the key's seq just before the command,
     null when absent. Only callers that report it pay for it.
     """
-    block_bits = _block_bits(pending)
     uncond = (F.col("_valid") & F.col("if_seq").isNull()).cast("long")
-    numbered = blocked_running(pending.withColumn("_u", uncond), ["key"], [F.col("seq")],
-                               F.shiftright("seq", block_bits), position_col="_pos",
-                               sum_of=F.col("_u"), sum_col="_seg").drop("_pos")
+    numbered = ranged_running(pending.withColumn("_u", uncond), ["key"], ["seq"], "_pos", {"_seg": "_u"}).drop("_pos")
     # State opening each segment: after its unconditional command, or the snapshot for segment 0.
     openers = numbered.where(F.col("_u") == 1).select(
         "key", "_seg", F.when(F.col("_put"), F.col("seq")).alias("_open_seq"))
@@ -117,9 +105,8 @@ def resolve(pending: DataFrame, snapshot: DataFrame, with_before: bool = False)
         return marked.drop("_u")
 
     # State just before each command: last applied command earlier in the segment, else the opener.
-    # A key written only conditionally is one long segment, so this is computed in seq blocks too.
-    marked = blocked_last_before(marked, ["key", "_seg"], "seq", F.shiftright("seq", block_bits),
-                                 F.when(F.col("_applied"), F.struct("seq", "_put")), "_prev")
+    # A key written only conditionally is one long segment, so this is computed in ranges too.
+    marked = ranged_previous(marked, ["key", "_seg"], ["seq"], F.when(F.col("_applied"), F.struct("seq", "_put")), "_prev")
     marked = marked.join(openers, ["key", "_seg"], "left")
     before = F.when(F.col("_prev").isNotNull(),
                     F.when(F.col("_prev._put"), F.col("_prev.seq"))).otherwise(F.col("_open_seq"))

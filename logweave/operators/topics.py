@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.json import json_string_field
 from logweave.operators.joins import broadcast_join
-from logweave.operators.windows import blocked_running
+from logweave.operators.windows import ranged_running
 
 PARTITION_KEYS = ["topic", "partition"]
 
@@ -36,26 +36,21 @@ def end_offsets(records: DataFrame) -> DataFrame:
     return records.groupBy(*PARTITION_KEYS).agg((F.max("offset") + 1).alias("end_offset"))
 
 
-def assign_offsets(df: DataFrame, topic: str, partitions: int, key: Column, order: Sequence[Column],
-                   block: Column, base: DataFrame | None = None) -> DataFrame:
+def assign_offsets(df: DataFrame, topic: str, partitions: int, key: Column, order: Sequence[str],
+                   base: DataFrame | None = None) -> DataFrame:
     """Give each record a partition and a dense offset in ``order`` within its partition.
 
-    Offsets continue from ``base`` (``topic, partition, end_offset``) when
-    given, else start at 0. Numbering runs per (partition, block) in parallel
-    and is shifted by earlier blocks' counts, so one partition is never a
-    single task. ``block`` must not decrease along ``order``.
+    Offsets continue from ``base`` (``topic, partition, end_offset``) when given, else start at 0. They are
+    counted in ranges cut from the data, so one partition is never a single task.
     """
     rows = df.withColumn("topic", F.lit(topic)).withColumn("partition", partition_for(key, partitions))
-    numbered = blocked_running(rows, PARTITION_KEYS, order, block, position_col="_pos")
+    numbered = ranged_running(rows, PARTITION_KEYS, order, "_pos")
+    start = F.lit(0)
     if base is not None:
         # One row per topic partition: bounded by the topic's partition count.
-        numbered = numbered.join(F.broadcast(base.select(*PARTITION_KEYS, "end_offset")),
-                                 PARTITION_KEYS, "left")
+        numbered = numbered.join(F.broadcast(base.select(*PARTITION_KEYS, "end_offset")), PARTITION_KEYS, "left")
         start = F.coalesce(F.col("end_offset"), F.lit(0))
-        numbered = numbered.withColumn("offset", start + F.col("_pos") - 1).drop("end_offset")
-    else:
-        numbered = numbered.withColumn("offset", F.col("_pos") - 1)
-    return numbered.drop("_pos")
+    return numbered.withColumn("offset", start + F.col("_pos") - 1).drop("_pos", "end_offset")
 
 
 def write_topic(records: DataFrame, path: str, mode: str = "append") -> None:

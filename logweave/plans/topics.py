@@ -59,8 +59,7 @@ def publish_access(spark: SparkSession, access: DataFrame, table_path: str, part
     if paths.exists(spark, table_path):
         base = topics.end_offsets(spark.read.parquet(table_path).where(F.col("topic") == "access"))
     records = topics.assign_offsets(
-        access, "access", partitions, F.col("user_id"), [F.col("landed_at"), F.col("req_id")],
-        F.date_trunc("minute", "landed_at"), base)
+        access, "access", partitions, F.col("user_id"), ["landed_at", "req_id"], base)
     out = records.select("topic", "partition", "offset", "req_id",
                          F.col("user_id").cast("string").alias("key"), F.col("landed_at").alias("ts"))
     topics.write_topic(out, table_path)

@@ -49,10 +49,21 @@ def test_conditional_chains(spark):
                    17: (16, True), 18: (17, False), 19: (17, True)}
 
 
-def test_blocks_hold_as_many_commands_for_dense_and_sparse_numbers(spark):
-    from logweave.operators.changelog import _block_bits
-    for step in (1, 1000):
-        commands = spark.range(1 << 16).select((F.col("id") * step).alias("seq"))
-        blocks = commands.groupBy(F.shiftright("seq", _block_bits(commands, 4096))).count().collect()
-        assert 16 <= len(blocks) <= 33 and max(r["count"] for r in blocks) <= 4096
-    assert _block_bits(commands.limit(0)) == 0
+@pytest.mark.parametrize("step", [1, 1000])
+def test_one_key_with_all_commands(spark, step):
+    """A made-up log of one key, dense or sparse in seq, against applying its commands one after the other."""
+    import random
+    rng, state, rows, outcome = random.Random(step), None, [], {}
+    for seq in range(step, 3000 * step, step):
+        op = rng.choice(["put", "put", "put", "delete"])
+        expected = rng.choice([None, state, state, seq - 2 * step]) if state else None
+        rows.append((seq, "k", op, str(seq), expected))
+        applied = expected is None or expected == state
+        if expected is not None:
+            outcome[seq] = (state, applied)
+        if applied:
+            state = seq if op == "put" else None
+    commands = spark.createDataFrame(rows, "seq long, key string, op string, value string, if_seq long").withColumn("ts", F.current_timestamp())
+    snapshot = spark.createDataFrame([], "key string, value string, seq long, last_seq long")
+    assert [r.seq for r in changelog.replay(snapshot, commands).collect()] == ([state] if state else [])
+    assert {r.seq: (r.actual, r.applied) for r in changelog.conditional_outcomes(snapshot, commands).collect()} == outcome

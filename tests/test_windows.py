@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logweave.operators.windows import ranged_running
+from logweave.operators.windows import ranged_previous, ranged_running
 
 
 def test_same_as_a_plain_window_with_one_hot_key_and_null_keys(spark):
@@ -16,3 +16,14 @@ def test_same_as_a_plain_window_with_one_hot_key_and_null_keys(spark):
     want = rows.select("*", F.row_number().over(upto).cast("long").alias("at"), F.coalesce(F.sum("v").over(upto), F.lit(0)).alias("total"))
     assert found.exceptAll(want).isEmpty() and found.count() == 20000
     assert ranged_running(rows.limit(0), ["k"], ["second"]).count() == 0
+
+
+def test_last_value_before_is_handed_from_range_to_range(spark):
+    # Made-up rows: one key has nearly all, and few of them have a value.
+    rows = spark.range(20000).select("id", F.when(F.col("id") % 50 > 0, 1).when(F.col("id") % 100 > 0, F.col("id") % 7).alias("k"),
+                                     F.when(F.xxhash64("id") % 3000 == 0, F.col("id")).alias("v"))
+    found = ranged_previous(rows, ["k"], ["id"], F.col("v"), "before")
+    earlier = Window.partitionBy("k").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    want = rows.withColumn("before", F.last("v", ignorenulls=True).over(earlier))
+    assert found.exceptAll(want).isEmpty() and found.count() == 20000
+    assert ranged_previous(rows.limit(0), ["k"], ["id"], F.col("v"), "before").count() == 0
