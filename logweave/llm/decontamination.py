@@ -33,9 +33,10 @@ from logweave.sources.tables import load
 from logweave.staging import staged
 
 SIMILARITY = 0.75
-#: The filter has this many bits for each shingle of an item, and 2**30 (128 MB) at most.
-FILTER_ROOM = 32
-SLOT_BITS = 30
+#: The filter has this many bits for each shingle of an item, 2**24 (2 MB) at least and 2**30 (128 MB) at most. With less room,
+#: long unrelated texts hold a few shingles by chance and are searched for every length.
+FILTER_ROOM = 1024
+LEAST_BITS, SLOT_BITS = 24, 30
 #: Runs that begin up to so many words beside a match are compared as well.
 SHIFT = 3
 _SPAN_WORDS = 1 << 15
@@ -209,7 +210,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _filter_of(slots: DataFrame) -> tuple[bytes, int]:
     """A filter of the column ``slot``, built from partial bitmaps, and how many low bits of a slot it leaves out."""
-    bits = min(SLOT_BITS, max(15, (slots.count() * FILTER_ROOM).bit_length()))
+    bits = min(SLOT_BITS, max(LEAST_BITS, (slots.count() * FILTER_ROOM).bit_length()))
     at = F.shiftright("slot", SLOT_BITS - bits)
     parts = slots.groupBy(F.shiftright(at, 15).alias("part")).agg(F.bitmap_construct_agg(at.bitwiseAND((1 << 15) - 1)).alias("bitmap"))
     data = np.zeros((1 << (bits - 15), 1 << 12), np.uint8)
