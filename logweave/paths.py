@@ -44,6 +44,12 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
     return sorted(out)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under ``path``, without looking into its folders; none if there is no such folder."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file: write beside it, then rename over the old one, so a reader always finds one of them."""
     fs, hpath, jvm = _fs_and_path(spark, path)

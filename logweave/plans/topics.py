@@ -13,6 +13,7 @@ from logweave.functions.json import parse_json_text, string_field
 from logweave.operators import topics
 from logweave.operators.search import query_terms
 from logweave.operators.tables import VersionedTable
+from logweave.operators.windows import ranged_previous, ranged_running
 from logweave.session import work_dir
 from logweave.sources.tables import load, stream_table
 from logweave.streaming.buckets import BucketedTable, one_per_key
@@ -199,6 +200,50 @@ def consumer_group_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_progress(spark, data_dir, base)
 
 
+REPROCESSED_RECORDS_SQL = f"""
+WITH ends AS (SELECT topic, "partition", max("offset") + 1 AS hi FROM topic_records GROUP BY 1, 2),
+moves AS (SELECT group_id, topic, "partition", next_offset, lag(next_offset, 1, 0) OVER w AS before, lead(next_offset) OVER w IS NULL AS last
+          FROM consumer_commits WINDOW w AS (PARTITION BY group_id, topic, "partition" ORDER BY committed_at, next_offset)),
+spans AS (SELECT group_id, topic, "partition", before AS lo, next_offset AS hi FROM moves
+          UNION ALL SELECT group_id, m.topic, m."partition", next_offset, hi FROM moves m JOIN ends e ON e.topic = m.topic AND e."partition" = m."partition" WHERE last)
+SELECT s.group_id, r.topic, r."partition", r."offset", count(*) AS times, any_value({MSG_ID_SQL}) AS msg_id
+FROM topic_records r JOIN spans s ON s.topic = r.topic AND s."partition" = r."partition" AND r."offset" >= lo AND r."offset" < hi
+GROUP BY 1, 2, 3, 4 HAVING count(*) > 1
+"""
+
+OFFSET_BLOCK = 4096
+
+
+def repeated_spans(commits: DataFrame, ends: DataFrame) -> DataFrame:
+    """(group_id, topic, partition, start, until, times): offset ranges that a group goes through more than once.
+
+    Every commit ends a pass from the position before it, and a last pass leads to the partition's end. Passes are
+    laid over each other by adding 1 where one begins and taking 1 away where it ends.
+    """
+    keys = ["group_id", *topics.PARTITION_KEYS]
+    moves = ranged_previous(commits, keys, ["committed_at", "next_offset"], F.col("next_offset"), "before")
+    passes = moves.select(*keys, F.coalesce("before", F.lit(0)).alias("start"), F.col("next_offset").alias("until"))
+    last = commits.groupBy(*keys).agg(F.max_by("next_offset", F.struct("committed_at", "next_offset")).alias("start"))
+    passes = passes.union(last.join(ends, topics.PARTITION_KEYS).select(*keys, "start", F.col("end_offset").alias("until"))).where("start < until")
+    edges = passes.select(*keys, F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change")),
+                                                  F.struct(F.col("until").alias("at"), F.lit(-1).alias("change")))))
+    depth = ranged_running(edges.groupBy(*keys, "at").agg(F.sum("change").alias("change")), keys, ["at"], "_n", {"times": "change"})
+    laid = ranged_previous(depth, keys, ["at"], F.struct("at", "times"), "open")
+    return laid.where("open.times > 1").select(*keys, F.col("open.at").alias("start"), F.col("at").alias("until"), F.col("open.times").alias("times"))
+
+
+def reprocessed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that a consumer group processes more than once because its committed offset went back."""
+    records = _records(spark, data_dir, ["topic", "partition", "offset", "value"])
+    spans = repeated_spans(load(spark, data_dir, "consumer_commits"), topics.end_offsets(records))
+    # Ranges meet records by blocks of offsets, so no record is compared with all ranges of its partition.
+    first, last = (F.floor(c / OFFSET_BLOCK) for c in (F.col("start"), F.col("until") - 1))
+    blocks = spans.withColumn("block", F.explode(F.sequence(first, last)))
+    placed = records.withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK))
+    return (placed.join(blocks, [*topics.PARTITION_KEYS, "block"]).where("offset >= start and offset < until")
+            .select("group_id", "topic", "partition", "offset", "times", topics.message_id("value").alias("msg_id")))
+
+
 RATE_LIMITED_TOPIC_DRAIN_CAP = 10_000
 
 

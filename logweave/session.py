@@ -9,6 +9,7 @@ sit on shared storage that survives the loss of an executor.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -46,14 +47,16 @@ def apply_runtime_settings(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names shared storage and is used as it is. Only
-    when it is unset (a local run or a test) is a private folder created and
-    recorded in the session, so later calls agree on it.
+    On a cluster this setting names shared storage, and it is an error to leave
+    it out. In a local run without it, such as a test, a private folder is created
+    and recorded in the session, so later calls agree on it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="logweave-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

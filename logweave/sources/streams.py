@@ -104,13 +104,18 @@ def register_source(spark: SparkSession, source_cls: type[DataSource]) -> None:
 # --- tailed files ------------------------------------------------------------
 
 TAIL_SCHEMA = "path string, offset long, line string"
+# A file's backlog is read in ranges of this size, each by a task of its own.
+TAIL_RANGE_BYTES = 64 << 20
 
 
 @dataclass
 class _Range(InputPartition):
+    """The lines of a file that begin at ``start`` or later and before ``end``. ``whole`` says that a line begins at ``start``."""
+
     path: str
     start: int
     end: int
+    whole: bool
 
 
 def _complete_end(path: str, size: int, chunk: int = 1 << 16) -> int:
@@ -129,8 +134,9 @@ def _complete_end(path: str, size: int, chunk: int = 1 << 16) -> int:
 
 
 class _TailReader(DataSourceStreamReader):
-    def __init__(self, pattern: str):
+    def __init__(self, pattern: str, range_bytes: int):
         self.pattern = pattern
+        self.range_bytes = range_bytes
 
     def initialOffset(self) -> dict:
         return {}
@@ -148,18 +154,19 @@ class _TailReader(DataSourceStreamReader):
             begin = start.get(path, 0)
             if stop < begin:  # the file was truncated or replaced: read it again from the start
                 begin = 0
-            if stop > begin:
-                parts.append(_Range(path, begin, stop))
+            parts += [_Range(path, at, min(at + self.range_bytes, stop), at == begin) for at in range(begin, stop, self.range_bytes)]
         return parts
 
     def read(self, partition: _Range):
         with open(partition.path, "rb") as fh:
-            fh.seek(partition.start)
-            data = fh.read(partition.end - partition.start)
-        pos = partition.start
-        for raw in data.split(b"\n")[:-1]:
-            yield (partition.path, pos, raw.decode("utf-8", errors="replace"))
-            pos += len(raw) + 1
+            if partition.whole:
+                fh.seek(partition.start)
+            else:
+                # The line that holds the byte before belongs to an earlier range.
+                fh.seek(partition.start - 1)
+                fh.readline()
+            while (pos := fh.tell()) < partition.end:
+                yield (partition.path, pos, fh.readline()[:-1].decode("utf-8", errors="replace"))
 
     def commit(self, end: dict) -> None:
         return None
@@ -176,10 +183,10 @@ class TailSource(DataSource):
         return TAIL_SCHEMA
 
     def streamReader(self, schema: T.StructType) -> DataSourceStreamReader:
-        return _TailReader(self.options["path"])
+        return _TailReader(self.options["path"], int(self.options.get("rangeBytes", TAIL_RANGE_BYTES)))
 
 
-def tail_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Stream ``(path, offset, line)`` for every complete line appended to matching files."""
+def tail_files(spark: SparkSession, pattern: str, range_bytes: int = TAIL_RANGE_BYTES) -> DataFrame:
+    """Stream ``(path, offset, line)`` for every complete line appended to matching files, a long backlog in many tasks."""
     register_source(spark, TailSource)
-    return spark.readStream.format(TailSource.name()).option("path", pattern).load()
+    return spark.readStream.format(TailSource.name()).option("path", pattern).option("rangeBytes", range_bytes).load()

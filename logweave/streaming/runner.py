@@ -57,15 +57,9 @@ def write_batch(df: DataFrame, path: str, batch: str | int, partition_by: Sequen
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[str]:
-    """Batch names with data under ``path`` (from the folder names, no data read)."""
-    if not paths.exists(spark, path):
-        return []
-    names = set()
-    for p, _ in paths.list_files(spark, path):
-        for part in p.split("/"):
-            if part.startswith(f"{BATCH_COL}="):
-                names.add(part[len(BATCH_COL) + 1:])
-    return sorted(names)
+    """Names of the batches stored under ``path``, from its folders; no data file is listed."""
+    start = f"{BATCH_COL}="
+    return [name[len(start):] for name in paths.list_names(spark, path) if name.startswith(start)]
 
 
 def earlier_output(spark: SparkSession, path: str, batch: str, schema=None) -> DataFrame | None:

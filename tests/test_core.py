@@ -262,3 +262,20 @@ def test_flow_and_custom_sink(spark, sf001, scratch_dir):
     written = sorted(int(x) for f in os.listdir(target) if f.endswith(".txt")
                      for x in open(os.path.join(target, f)).read().split())
     assert written == list(range(10))
+
+
+def test_backlog_of_one_file_is_read_in_ranges(spark, scratch_dir):
+    from logweave.sources.streams import _TailReader
+    from logweave.streaming.runner import run_available
+    folder = os.path.join(scratch_dir, "tail")
+    os.makedirs(folder)
+    # Made-up lines of many lengths, some longer than a range, some empty, and a last one without an end.
+    lines = ["x" * (i * 37 % 91) + ("é" if i % 5 == 0 else "") for i in range(400)] + ["", "y" * 700, ""]
+    with open(os.path.join(folder, "a.log"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\nnot complete")
+    reader = _TailReader(os.path.join(folder, "*.log"), 64)
+    assert len(reader.partitions({}, reader.latestOffset())) > 100
+    run_available(sources.tail_files(spark, os.path.join(folder, "*.log"), range_bytes=640).writeStream.format("parquet")
+                  .option("path", f"{scratch_dir}/out"), f"{scratch_dir}/ck")
+    found = sorted(spark.read.parquet(f"{scratch_dir}/out").collect(), key=lambda r: r.offset)
+    assert [r.line for r in found] == lines

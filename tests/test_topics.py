@@ -24,6 +24,7 @@ CASES = [
     ("offset_seek", topics.offset_seek, topics.OFFSET_SEEK_SQL),
     ("topic_log_search", topics.topic_log_search, topics.TOPIC_LOG_SEARCH_SQL),
     ("consumer_group_stream", topics.consumer_group_stream, topics.CONSUMER_GROUP_STREAM_SQL),
+    ("reprocessed_records", topics.reprocessed_records, topics.REPROCESSED_RECORDS_SQL),
     ("order_revenue", orders.order_revenue, orders.ORDER_REVENUE_SQL),
 ]
 
